@@ -43,27 +43,33 @@ def document_columns(obs: Column, context: Column, axis_order: str = "lat_lon")
     ]
 
 
-def enrich(keyed: DataFrame, ttl_seconds: int, buckets: Buckets | None = None) -> DataFrame:
-    """Observation rows of ``keyed`` with ``context``: the latest earlier
-    write of their parent (``seq, pos, arrival_ts, items``) and ``live``,
-    true when the observation arrived before that write expired."""
+def enrich_all(keyed: DataFrame, ttl_seconds: int, buckets: Buckets | None = None
+               ) -> DataFrame:
+    """Every row of ``keyed`` with ``context``: the latest earlier write of
+    its key (``seq, pos, arrival_ts, items``), and ``live``, true when the
+    row arrived before that write expired."""
     with_write = latest_write(keyed, ["arrival_ts", "items"], buckets, out="context")
-    obs = with_write.where(~F.col("is_write"))
-    return obs.withColumn("live", F.coalesce(
+    return with_write.withColumn("live", F.coalesce(
         alive(F.col("context.arrival_ts"), F.col("arrival_ts"), ttl_seconds), F.lit(False)))
 
 
+def enrich(keyed: DataFrame, ttl_seconds: int, buckets: Buckets | None = None) -> DataFrame:
+    """The observation rows of :func:`enrich_all`."""
+    return enrich_all(keyed, ttl_seconds, buckets).where(~F.col("is_write"))
+
+
 def log_buckets(log: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets:
     return plan_buckets(log.select("seq"), bucket_rows)
 
 
 def enriched_log(log: DataFrame, ttl_seconds: int = 60, *, payload: str = "observation",
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS, before: DataFrame | None = None
-                 ) -> DataFrame:
+                 bucket_rows: int = DEFAULT_BUCKET_ROWS, before: DataFrame | None = None,
+                 writes_too: bool = False) -> DataFrame:
     """Valid observations of a log with their as-of context.
 
     ``before`` optionally holds writes made before the log (a context
-    snapshot as ``id, seq, pos, arrival_ts, contextItems``).
+    snapshot as ``id, seq, pos, arrival_ts, contextItems``). With
+    ``writes_too`` the write rows are kept as well (``is_write`` true).
     """
     buckets = log_buckets(log, bucket_rows)
     keyed = messages.keyed_messages(spread(log), payload=payload)
@@ -72,6 +78,8 @@ def enriched_log(log: DataFrame, ttl_seconds: int = 60, *, payload: str = "obser
             F.col("id").alias("key"), "seq", "pos", "arrival_ts", F.lit(True).alias("is_write"),
             F.col("contextItems").alias("items"),
             F.lit(None).cast(keyed.schema["obs"].dataType).alias("obs")))
+    if writes_too:
+        return enrich_all(keyed, ttl_seconds, buckets)
     return enrich(keyed, ttl_seconds, buckets)
 
 
