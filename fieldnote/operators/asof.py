@@ -45,9 +45,11 @@ class Buckets:
     count: int
 
     def of(self, seq: Column) -> Column:
-        offset = seq.cast("decimal(20,0)") - F.lit(self.low).cast("decimal(20,0)")
-        return F.when(seq < F.lit(self.low), F.lit(-1)).otherwise(
-            F.floor(offset / F.lit(self.width)).cast("int"))
+        exact = "decimal(38,0)"
+        low = F.lit(str(self.low)).cast(exact)
+        offset = seq.cast(exact) - low
+        return F.when(seq.cast(exact) < low, F.lit(-1)).otherwise(
+            F.floor(offset / F.lit(str(self.width)).cast(exact)).cast("int"))
 
 
 def plan_buckets(seqs: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets:

@@ -245,13 +245,17 @@ def keyed_messages(log: DataFrame, payload: str = "observation") -> DataFrame:
     ``seq``, ``pos`` (position of the entry in its message; 0 for an
     observation), ``arrival_ts``, ``is_write``, ``items`` (the written
     context, null for an observation) and ``obs`` (the typed observation,
-    null for a write; with ``payload="none"`` only ``id`` and
+    null for a write; with ``payload="ids"`` only ``id`` and
     ``parentCollectionRef``). Invalid messages give no rows, so a rejected
     collection message writes nothing, not even its well-formed entries.
     This is the single explode of the pipeline: one scan and one parse feed
     both the writes and the observations.
     """
-    p = parse_messages(log, keep_internal=True)
+    return keyed_from_parsed(parse_messages(log, keep_internal=True), payload)
+
+
+def keyed_from_parsed(p: DataFrame, payload: str = "observation") -> DataFrame:
+    """:func:`keyed_messages` of a log already parsed with ``keep_internal``."""
     valid = F.col("reason").isNull()
     if payload == "observation":
         obs = decoded_observation()

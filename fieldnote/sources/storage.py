@@ -84,3 +84,15 @@ def read_committed(spark: SparkSession, table: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no committed version of {table}")
     return spark.read.parquet(folder)
+
+
+def commit_folder(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` and mark it committed."""
+    df.write.mode("overwrite").parquet(folder)
+    marker, fs = _fs(df.sparkSession, f"{folder}/{MARKER}")
+    fs.create(marker, True).close()
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    marker, fs = _fs(spark, f"{folder}/{MARKER}")
+    return bool(fs.exists(marker))
