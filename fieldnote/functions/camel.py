@@ -15,7 +15,8 @@ def camel_case_key(component_type: Column) -> Column:
     Other characters (``-``, digits) are kept. A type made only of
     delimiters is returned unchanged, and null stays null.
     """
-    words = F.filter(F.split(F.lower(component_type), "[_ ]"), lambda w: w != "")
+    words = F.filter(F.split(F.translate(F.lower(component_type), " ", "_"), "_"),
+                     lambda w: w != "")
     joined = F.array_join(
         F.transform(words, lambda w, i: F.when(i == 0, w).otherwise(
             F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30)))),

@@ -36,19 +36,28 @@ def last_per_key(entries: Column) -> Column:
         lambda later: later["key"] == e["key"]))
 
 
-def pivot_components(code_components: Column) -> Column:
+def pivot_components(code_components: Column = None, keyed: Column = None) -> Column:
     """Map from each component key to the last component with that key.
 
     Expects no null component and no null type (validation rejects those).
-    An empty list gives an empty map.
+    An empty list gives an empty map. ``keyed`` works as in
+    :func:`document_components`.
     """
-    return F.map_from_entries(last_per_key(keyed_components(code_components)))
+    if keyed is None:
+        keyed = keyed_components(code_components)
+    return F.map_from_entries(last_per_key(keyed))
 
 
-def document_components(code_components: Column) -> Column:
+def document_components(code_components: Column = None, keyed: Column = None) -> Column:
     """The components a document carries: as :func:`pivot_components`, minus
-    keys that a later fixed document field overwrites."""
+    keys that a later fixed document field overwrites.
+
+    Pass ``keyed`` (a column holding :func:`keyed_components`) to reuse keys
+    already computed: expressions inside a higher-order function are not
+    shared, so a keyed list written inline is rebuilt for every element.
+    """
+    if keyed is None:
+        keyed = keyed_components(code_components)
     fixed = F.array(*[F.lit(k) for k in schemas.FIXED_AFTER_COMPONENTS])
-    kept = F.filter(last_per_key(keyed_components(code_components)),
-                    lambda e: ~F.array_contains(fixed, e["key"]))
+    kept = F.filter(last_per_key(keyed), lambda e: ~F.array_contains(fixed, e["key"]))
     return F.map_from_entries(kept)

@@ -197,6 +197,19 @@ def decoded_collection() -> Column:
     return F.when(jsonv.is_present(_m("ObsCollection")), F.transform(_m("ocs"), entry))
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``df`` where ``condition`` holds, decided after ``df``'s
+    columns are computed.
+
+    A plain filter on a derived column such as ``reason`` is pushed below the
+    projections that compute it, which copies the whole parse and validation
+    into the filter and runs it twice. Selecting rows through a generator
+    keeps the filter above the projections, so each message is parsed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.explode(F.when(condition, F.array(row))).alias("_row")).select("_row.*")
+
+
 def route_messages(log: DataFrame) -> DataFrame:
     """``seq, kind``: each message tagged collection, observation or malformed."""
     return parse_messages(log).select("seq", "kind")
@@ -204,14 +217,15 @@ def route_messages(log: DataFrame) -> DataFrame:
 
 def validate_messages(log: DataFrame) -> DataFrame:
     """``seq, reason`` for every message that cannot be processed."""
-    return parse_messages(log).where(F.col("reason").isNotNull()).select("seq", "reason")
+    p = parse_messages(log).select("seq", "reason")
+    return keep_rows(p, F.col("reason").isNotNull())
 
 
 def select_observations(log: DataFrame) -> DataFrame:
     """Valid observation messages, unchanged (``seq, arrival_ts, value``)."""
-    p = parse_messages(log)
-    return p.where((F.col("kind") == "observation") & F.col("reason").isNull()).select(
-        "seq", "arrival_ts", "value")
+    p = parse_messages(log).select("seq", "arrival_ts", "value", "kind", "reason")
+    kept = keep_rows(p, (F.col("kind") == "observation") & F.col("reason").isNull())
+    return kept.select("seq", "arrival_ts", "value")
 
 
 def decode_observations(log: DataFrame) -> DataFrame:
@@ -223,7 +237,8 @@ def decode_observations(log: DataFrame) -> DataFrame:
     p = parse_messages(log, keep_internal=True)
     ok = (F.col("kind") == "observation") & (
         F.col("reason").isNull() | ~F.col("reason").isin("malformed_json", "type_mismatch"))
-    return p.where(ok).select("seq", decoded_observation().alias("o")).select("seq", "o.*")
+    decoded = p.select("seq", "kind", "reason", decoded_observation().alias("o"))
+    return keep_rows(decoded, ok).select("seq", "o.*")
 
 
 def decode_collections(log: DataFrame) -> DataFrame:
@@ -231,7 +246,9 @@ def decode_collections(log: DataFrame) -> DataFrame:
     p = parse_messages(log, keep_internal=True)
     ok = (F.col("kind") == "collection") & (
         F.col("reason").isNull() | ~F.col("reason").isin("malformed_json", "type_mismatch"))
-    return p.where(ok).select("seq", "arrival_ts", decoded_collection().alias("ObsCollection"))
+    decoded = p.select("seq", "arrival_ts", "kind", "reason",
+                       decoded_collection().alias("ObsCollection"))
+    return keep_rows(decoded, ok).select("seq", "arrival_ts", "ObsCollection")
 
 
 UNIT_ARRAY = ("array<struct<key:string,items:array<struct<code:string,value:string>>,"

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fieldnote import schemas
 from fieldnote.functions.documents import decode_document, encode_document
 from fieldnote.functions.camel import camel_case_key
-from fieldnote.functions.components import pivot_components, project_components
+from fieldnote.functions.components import (keyed_components, pivot_components,
+                                            project_components)
 from fieldnote.functions.geometry import parse_spatial_extent
 from fieldnote.functions.timecols import instant
 from fieldnote.operators import contexts, messages
@@ -220,7 +221,8 @@ def pivot_components_job(spark, folder):
     land = tables.obs_landing(spark, folder)
     cc = F.col("codeComponents")
     ok = cc.isNotNull() & F.forall(cc, lambda c: c.isNotNull() & c["componentType"].isNotNull())
-    return land.where(ok).select("seq", "id", pivot_components(cc).alias("components"))
+    keyed = land.where(ok).select("seq", "id", keyed_components(cc).alias("_keyed"))
+    return keyed.select("seq", "id", pivot_components(keyed=F.col("_keyed")).alias("components"))
 
 
 def wrap_parent_ref(spark, folder):

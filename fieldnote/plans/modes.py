@@ -24,7 +24,7 @@ def quarantine(log: DataFrame) -> DataFrame:
     """``seq, arrival_ts, value, reason`` of every rejected message; the
     value is kept byte for byte, null included."""
     p = messages.parse_messages(spread(log)).select("seq", "arrival_ts", "value", "reason")
-    return p.where(F.col("reason").isNotNull())
+    return messages.keep_rows(p, F.col("reason").isNotNull())
 
 
 def run_quarantine(log: DataFrame, ttl_seconds: int, documents_path: str,
@@ -39,8 +39,10 @@ def run_quarantine(log: DataFrame, ttl_seconds: int, documents_path: str,
 
 def first_invalid(log: DataFrame):
     """``(seq, reason)`` of the invalid message with the smallest seq, or None."""
-    p = messages.parse_messages(spread(log)).where(F.col("reason").isNotNull())
-    row = p.agg(F.min_by(F.struct("seq", "reason"), F.col("seq")).alias("first")).first()
+    p = messages.parse_messages(spread(log)).select("seq", "reason")
+    bad = F.when(F.col("reason").isNotNull(), F.struct("seq", "reason"))
+    row = p.agg(F.min_by(bad, F.when(F.col("reason").isNotNull(), F.col("seq"))).alias(
+        "first")).first()
     first = row["first"] if row else None
     return None if first is None else (first["seq"], first["reason"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldnote import schemas
-from fieldnote.functions.components import document_components
+from fieldnote.functions.components import document_components, keyed_components
 from fieldnote.functions.geometry import parse_spatial_extent
 from fieldnote.functions.timecols import alive
 from fieldnote.operators import messages
@@ -21,10 +21,13 @@ from fieldnote.operators.asof import DEFAULT_BUCKET_ROWS, Buckets, latest_write,
 from fieldnote.sources.tables import spread
 
 
-def document_columns(obs: Column, context: Column, axis_order: str = "lat_lon") -> list[Column]:
+def document_columns(obs: Column, context: Column, axis_order: str = "lat_lon",
+                     comps: Column | None = None) -> list[Column]:
     """The document columns (after ``seq, arrival_ts``) of a typed observation
-    struct ``obs`` and its context items."""
-    comps = document_components(obs["codeComponents"])
+    struct ``obs`` and its context items. ``comps`` may hold the document
+    components computed beforehand (see :func:`documents`)."""
+    if comps is None:
+        comps = document_components(obs["codeComponents"])
     box = [F.coalesce(obs[n], F.lit(0.0)).alias(n) for n in schemas.BOX_FIELDS]
     return [
         F.when(~F.map_contains_key(comps, F.lit("obsCode")), obs["obsCode"]).alias("obsCode"),
@@ -83,10 +86,24 @@ def enriched_log(log: DataFrame, ttl_seconds: int = 60, *, payload: str = "obser
     return enrich(keyed, ttl_seconds, buckets)
 
 
+def documents(rows: DataFrame, obs: str, context: Column, axis_order: str = "lat_lon"
+              ) -> DataFrame:
+    """Document rows from rows holding a typed observation struct ``obs``.
+
+    The component keys are computed once per row in their own projection,
+    then deduplicated and mapped; the last projection assembles the fields.
+    """
+    keyed = rows.select("seq", "arrival_ts", F.col(obs).alias("_obs"), context.alias("_ctx"),
+                        keyed_components(F.col(obs)["codeComponents"]).alias("_keyed"))
+    mapped = keyed.select("seq", "arrival_ts", "_obs", "_ctx",
+                          document_components(keyed=F.col("_keyed")).alias("_comps"))
+    return mapped.select("seq", "arrival_ts", *document_columns(
+        F.col("_obs"), F.col("_ctx"), axis_order, comps=F.col("_comps")))
+
+
 def documents_of(enriched: DataFrame, axis_order: str = "lat_lon") -> DataFrame:
     context = F.when(F.col("live"), F.col("context.items"))
-    return enriched.select("seq", "arrival_ts",
-                           *document_columns(F.col("obs"), context, axis_order))
+    return documents(enriched, "obs", context, axis_order)
 
 
 def process_messages(log: DataFrame, ttl_seconds: int = 60, axis_order: str = "lat_lon",
@@ -155,8 +172,8 @@ def transform_observations(landing: DataFrame, snapshot: DataFrame,
     valid = landing.where(landing_observation_valid())
     ctx = snapshot.select(F.col("id").alias("_ctx_id"), F.col("contextItems").alias("_items"))
     joined = valid.join(ctx, F.col("parentCollectionRef") == F.col("_ctx_id"), "left")
-    return joined.select("seq", "arrival_ts",
-                         *document_columns(_obs_struct(), F.col("_items"), axis_order))
+    rows = joined.select("seq", "arrival_ts", _obs_struct().alias("obs"), "_items")
+    return documents(rows, "obs", F.col("_items"), axis_order)
 
 
 def landing_keyed(obs_landing: DataFrame, collection_landing: DataFrame) -> DataFrame:

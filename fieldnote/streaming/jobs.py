@@ -20,7 +20,7 @@ from fieldnote import schemas
 from fieldnote.config import Settings
 from fieldnote.functions.timecols import MICROS, window_start
 from fieldnote.operators import messages
-from fieldnote.plans.pipeline import document_columns
+from fieldnote.plans.pipeline import documents
 from fieldnote.streaming.state import stateful_lookup
 
 IDS = "struct<id:string,parentCollectionRef:string>"
@@ -90,14 +90,13 @@ def document_stream(envelopes: DataFrame, settings: Settings,
     """The stream form of ``process_messages``."""
     e = lookup_stream(envelopes, settings.ttl_seconds, counters=counters)
     context = F.when(F.col("live"), F.col("context.items"))
-    return e.select("seq", "arrival_ts",
-                    *document_columns(F.col("obs"), context, settings.axis_order))
+    return documents(e, "obs", context, settings.axis_order)
 
 
 def reject_stream(envelopes: DataFrame) -> DataFrame:
     """Messages of a stream that cannot be processed, with their reason."""
     p = messages.parse_messages(envelopes).select("seq", "arrival_ts", "value", "reason")
-    return p.where(F.col("reason").isNotNull())
+    return messages.keep_rows(p, F.col("reason").isNotNull())
 
 
 def interval_count_stream(envelopes: DataFrame, width_seconds: int) -> DataFrame:
@@ -106,8 +105,10 @@ def interval_count_stream(envelopes: DataFrame, width_seconds: int) -> DataFrame
     No watermark is set, so no late row is dropped; the state holds one row
     per window, which grows with the time span, not with the data.
     """
-    p = messages.parse_messages(envelopes).where(F.col("reason").isNull())
-    return p.groupBy(window_start(F.col("arrival_ts"), width_seconds).alias("window_start")).agg(
+    p = messages.parse_messages(envelopes).select("arrival_ts", "kind", "reason")
+    valid = messages.keep_rows(p, F.col("reason").isNull())
+    return valid.groupBy(window_start(F.col("arrival_ts"), width_seconds).alias(
+        "window_start")).agg(
         F.count_if(F.col("kind") == "observation").alias("transformed_count"),
         F.count_if(F.col("kind") == "collection").alias("cache_count"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldnote import schemas
-from fieldnote.plans.pipeline import document_columns, landing_keyed
+from fieldnote.plans.pipeline import documents, landing_keyed
 from fieldnote.streaming.jobs import lookup_keyed
 
 
@@ -21,4 +21,4 @@ def landing_document_stream(obs_landing: DataFrame, collection_landing: DataFram
     keyed = landing_keyed(obs_landing, collection_landing)
     e = lookup_keyed(keyed, ttl_seconds, schemas.OBSERVATION.simpleString())
     context = F.when(F.col("live"), F.col("context.items"))
-    return e.select("seq", "arrival_ts", *document_columns(F.col("obs"), context, axis_order))
+    return documents(e, "obs", context, axis_order)
