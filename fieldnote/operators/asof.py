@@ -87,9 +87,13 @@ def latest_write(rows: DataFrame, write_fields: list[str], buckets: Buckets | No
     w = Window.partitionBy("key", "bucket").orderBy("seq", "pos").rowsBetween(*before)
     inside = keyed.withColumn("_inside", F.last(write_struct(), ignorenulls=True).over(w))
     order = F.when(F.col("is_write"), F.struct("seq", "pos"))
+    # The readers of a bucket are its rows that are not writes. Counting them
+    # as whole rows makes this branch need every column the main branch
+    # needs, so both read the same shuffle output instead of scanning twice.
+    whole_row = F.struct(*[F.col(c) for c in rows.columns])
     per_bucket = keyed.groupBy("key", "bucket").agg(
         F.max_by(write_struct(), order).alias("_last"),
-        F.count_if(~F.col("is_write")).alias("_readers"))
+        F.count(F.when(~F.col("is_write"), whole_row)).alias("_readers"))
     wb = Window.partitionBy("key").orderBy("bucket").rowsBetween(*before)
     carried = (per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(wb))
                .where((F.col("_readers") > 0) & F.col("_carry").isNotNull())

@@ -37,6 +37,47 @@ INTERVAL_SECONDS = 3_600
 COVERAGE_TTL_SECONDS = 86_400
 
 
+# Reference SQL (DuckDB, over views named after the tables) stating what some
+# jobs return; the tests compare the jobs with it.
+PROJECT_OBSERVATIONS_SQL = """
+SELECT seq, obsCode, valueUoM, value, id, integrationAccountRef, assetRef,
+       coalesce(xMin, 0.0) AS xMin, coalesce(xMax, 0.0) AS xMax,
+       coalesce(yMin, 0.0) AS yMin, coalesce(yMax, 0.0) AS yMax, phenTime
+FROM obs_landing
+"""
+
+WRAP_PARENT_REF_SQL = """
+SELECT seq, id, CASE WHEN parentCollectionRef IS NULL THEN NULL
+                     ELSE [parentCollectionRef] END AS parentCollectionRef
+FROM obs_landing
+"""
+
+EXPIRE_CONTEXT_SNAPSHOT_SQL = """
+SELECT id, contextItems, written_ts FROM context_snapshot
+WHERE TIMESTAMPTZ '2025-06-01 00:00:00+00' < written_ts + INTERVAL 86400 SECOND
+"""
+
+LOOKUP_CONTEXT_SQL = """
+SELECT o.seq, o.id, o.parentCollectionRef, s.contextItems
+FROM obs_landing o LEFT JOIN context_snapshot s ON o.parentCollectionRef = s.id
+"""
+
+PROJECT_COMPONENTS_SQL = """
+SELECT seq, id, list_transform(codeComponents, lambda c: CASE WHEN c IS NULL THEN NULL ELSE
+       {'componentCode': c.componentCode, 'selector': c.selector, 'value': c.value,
+        'valueUoM': c.valueUoM} END) AS components
+FROM obs_landing WHERE codeComponents IS NOT NULL
+"""
+
+VALIDATE_LANDING_COLLECTIONS_SQL = """
+SELECT 'collection_landing' AS source, seq, 'invalid_collection' AS reason
+FROM collection_landing
+WHERE ObsCollection IS NULL
+   OR len(list_filter(ObsCollection, lambda e: e IS NULL OR e.id IS NULL
+                                        OR e.contextItems IS NULL)) > 0
+"""
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return tables.obs_log(spark, folder)
 
