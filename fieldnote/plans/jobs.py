@@ -349,7 +349,8 @@ def unreferenced_contexts(spark, folder):
 
 
 def peak_live_contexts(spark, folder):
-    return reports.peak_live_contexts(_writes(spark, folder), PEAK_TTL_SECONDS)
+    slices = reports.time_slices(_log(spark, folder))
+    return reports.peak_live_contexts(_writes(spark, folder), PEAK_TTL_SECONDS, buckets=slices)
 
 
 def redelivered_messages(spark, folder):
