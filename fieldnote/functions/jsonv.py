@@ -62,15 +62,20 @@ def as_array(x: Column) -> Column:
     return F.try_variant_get(x, "$", "array<variant>")
 
 
+def _type_prefix(x: Column) -> Column:
+    """The first three letters of the variant's type name (OBJ, ARR, STR, BIG,
+    DEC, DOU, BOO, VOI ...): one type lookup per use inside lambdas, where
+    Spark does not share repeated subexpressions."""
+    return F.substring(F.schema_of_variant(x), 1, 3)
+
+
 def is_container(x: Column) -> Column:
     """True for a JSON object or array, where a scalar is expected."""
-    s = F.schema_of_variant(x)
-    return s.startswith("OBJECT") | s.startswith("ARRAY")
+    return _type_prefix(x).isin("OBJ", "ARR")
 
 
 def _is_float(x: Column) -> Column:
-    s = F.schema_of_variant(x)
-    return s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT")
+    return _type_prefix(x).isin("DEC", "DOU", "FLO")
 
 
 def text(x: Column) -> Column:
@@ -106,6 +111,4 @@ def box_mismatch(x: Column) -> Column:
 
 
 def is_number(x: Column) -> Column:
-    s = F.schema_of_variant(x)
-    return (x.isNotNull() & (s.startswith("DECIMAL")
-                             | s.isin("DOUBLE", "FLOAT", "BIGINT", "INT", "SMALLINT", "TINYINT")))
+    return x.isNotNull() & _type_prefix(x).isin("DEC", "DOU", "FLO", "BIG", "INT", "SMA", "TIN")
