@@ -133,7 +133,7 @@ def enrich_asof(log: DataFrame, ttl_seconds: int = 60,
 
 # Typed landing drops ---------------------------------------------------------
 
-def landing_observation_valid(obs: DataFrame | None = None) -> Column:
+def landing_observation_valid() -> Column:
     """A typed observation row can be processed: components present with
     types, a parent reference and a valid point."""
     from fieldnote.functions.geometry import spatial_extent_valid

@@ -18,7 +18,6 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 STATE_SCHEMA = "seq long, pos long, ts_us long, items string"

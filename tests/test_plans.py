@@ -1,7 +1,5 @@
 """Physical plan checks of the batch pipeline."""
 
-import os
-
 from fieldnote.plans import pipeline
 from fieldnote.sources import tables
 

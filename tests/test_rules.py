@@ -8,7 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fieldnote import schemas
 from fieldnote.config import Settings
 from fieldnote.functions.camel import camel_case_key
 from fieldnote.operators import messages
