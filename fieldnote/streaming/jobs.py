@@ -125,16 +125,18 @@ def start_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     return writer.start()
 
 
-def start_job(envelopes: DataFrame, settings: Settings, documents: str, quarantine: str,
-              checkpoint: str, sink: str = "files", available_now: bool = True
-              ) -> list[StreamingQuery]:
+def start_job(envelopes: DataFrame, settings: Settings, documents: str | None,
+              quarantine: str | None, checkpoint: str, sink: str = "files",
+              available_now: bool = True) -> list[StreamingQuery]:
     """The running job: documents to the output (a Kafka topic, or JSON text
     files standing in for it), rejects with their reason to the quarantine
     folder, and the two counters as observed metrics named after the job.
 
     Documents and rejects are two queries with their own checkpoints under
     ``checkpoint``; file sinks write every record exactly once, the Kafka
-    sink at least once.
+    sink at least once. Without a ``quarantine`` folder, rejects are only
+    left out (they still count in neither counter) and each micro-batch is
+    parsed once.
     """
     from fieldnote.sources.files import encoded
     from fieldnote.sources.topic import stream_to_topic
@@ -146,6 +148,8 @@ def start_job(envelopes: DataFrame, settings: Settings, documents: str, quaranti
         doc_query = start_files(docs.select("value"), documents, f"{checkpoint}/documents",
                                 fmt="text", available_now=available_now,
                                 name=settings.job_name)
+    if quarantine is None:
+        return [doc_query]
     rejects = start_files(reject_stream(envelopes), quarantine, f"{checkpoint}/quarantine",
                           available_now=available_now)
     return [doc_query, rejects]
