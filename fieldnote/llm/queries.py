@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldnote.llm import language, line_dedup, mixing, packing, simhash
+from fieldnote.llm import language, line_dedup, lm, mixing, packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,33 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document a mix of the sources by weight takes."""
     return mixing.mix(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to keep, by fixed limits and by likeness to those that
+    reviewers labelled good."""
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return quality.judge(_table(spark, folder, "documents"), good)
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, keys and random strings."""
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    return (found.withColumn("every", F.sort_array(F.concat("found", "added")))
+            .select("doc_id", count("assign"), count("access"), count("hex"),
+                    F.sha2(listed("found"), 256).alias("base_sha256"), listed("every").alias("spans")))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a language model that learned from
+    four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    scored = lm.score(docs, docs.where(~_held_out(5)))
+    return scored.select("doc_id", _held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

@@ -18,3 +18,9 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
+
+
+def constants(values: list[float]) -> Column:
+    """A fixed array of numbers, which Spark folds to one literal. Meant for
+    tables of a fixed size, such as the parameters of a small model."""
+    return F.split(F.lit(",".join(f"{v:.9g}" for v in values)), ",").cast("array<double>")
