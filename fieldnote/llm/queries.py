@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldnote.llm import language, line_dedup, lm, mixing, packing, quality, secrets, simhash
+from fieldnote.llm import language, line_dedup, lm, mixing, neighbours, packing, quality, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     scored = lm.score(docs, docs.where(~_held_out(5)))
     return scored.select("doc_id", _held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.search(vectors, F.col("id") % 20 == 0, k=20).select(
+        F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
