@@ -22,16 +22,24 @@ JSON_BLANKS = " \t\n\r"
 def parse(text: Column) -> Column:
     """The JSON text as a variant, or null when it is not valid JSON.
 
-    Repeated keys in any object and single-quoted strings are invalid.
+    Repeated keys in any object and single-quoted strings are invalid, and so
+    is anything before or after the value. ``try_parse_json`` stops reading
+    after a complete value, so the text is read as the first of two elements:
+    what follows it then breaks the array or adds to it.
     """
-    return F.try_parse_json(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+    def first(read: Column) -> Column:
+        alone = F.size(F.try_variant_get(read, "$", "array<variant>")) == 2
+        return F.when(alone, F.try_variant_get(read, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(pair), first), 0)
 
 
 def is_object_text(text: Column) -> Column:
     """True when the text, without surrounding JSON white space, is braced.
 
-    ``try_parse_json`` ignores trailing characters after a complete value,
-    so a valid object must also end with its closing brace.
+    Of valid JSON, only an object is.
     """
     body = F.btrim(text, F.lit(JSON_BLANKS))
     return body.startswith("{") & body.endswith("}")
@@ -74,8 +82,20 @@ def is_container(x: Column) -> Column:
     return _type_prefix(x).isin("OBJ", "ARR")
 
 
+#: Type names of numbers that are rendered as doubles: all but integers, of
+#: which those beyond 64 bits are decimals of 19 digits or more.
+FLOAT_TYPE = r"^(DOUBLE|FLOAT|DECIMAL\((?!(19|[23]\d),0\)))"
+#: Text that a bounding-box field accepts for a number.
+NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def number_from_text(text: Column) -> Column:
+    """Numeric text as a double; null for other text, ``NaN`` and ``1.5d`` included."""
+    return F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+
+
 def _is_float(x: Column) -> Column:
-    return _type_prefix(x).isin("DEC", "DOU", "FLO")
+    return F.schema_of_variant(x).rlike(FLOAT_TYPE)
 
 
 def text(x: Column) -> Column:
@@ -98,7 +118,7 @@ def box_value(x: Column) -> Column:
     """A bounding-box field as a double; 0.0 when absent or JSON null."""
     s = F.schema_of_variant(x)
     number = F.try_variant_get(x, "$", "double")
-    from_text = F.try_variant_get(x, "$", "string").try_cast("double")
+    from_text = number_from_text(F.try_variant_get(x, "$", "string"))
     return (F.when(is_null(x), F.lit(0.0))
             .when(s == "STRING", from_text)
             .when(s == "BOOLEAN", F.lit(None).cast("double"))

@@ -63,14 +63,13 @@ def _container_tag(tag: Column) -> Column:
 
 
 def _text_from_tag(x: Column, tag: Column) -> Column:
-    is_float = tag.startswith("DECIMAL") | tag.isin("DOUBLE", "FLOAT")
-    return (F.when(is_float, F.try_variant_get(x, "$", "double").cast("string"))
+    return (F.when(tag.rlike(jsonv.FLOAT_TYPE), F.try_variant_get(x, "$", "double").cast("string"))
             .otherwise(F.try_variant_get(x, "$", "string")))
 
 
 def _box_from_tag(x: Column, tag: Column) -> Column:
     return (F.when(x.isNull() | (tag == "VOID"), F.lit(0.0))
-            .when(tag == "STRING", F.try_variant_get(x, "$", "string").try_cast("double"))
+            .when(tag == "STRING", jsonv.number_from_text(F.try_variant_get(x, "$", "string")))
             .when(tag == "BOOLEAN", F.lit(None).cast("double"))
             .when(_container_tag(tag), F.lit(None).cast("double"))
             .otherwise(F.try_variant_get(x, "$", "double")))

@@ -46,7 +46,9 @@ def start_capped_enrich(envelopes: DataFrame, settings: Settings, out: str, stor
 
     def run(batch: DataFrame, batch_id: int) -> None:
         previous = f"{store}/batch={batch_id - 1}"
-        if batch_id > 0 and storage.is_committed(spark, previous):
+        if batch_id > 0:
+            if not storage.is_committed(spark, previous):
+                raise FileNotFoundError(f"the context store of the batch before is missing: {previous}")
             current = spark.read.parquet(previous)
         else:
             current = spark.createDataFrame([], STORE_COLUMNS)

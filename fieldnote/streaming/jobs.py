@@ -37,10 +37,15 @@ def counted(parsed: DataFrame, name: str) -> DataFrame:
 
 
 def lookup_stream(envelopes: DataFrame, ttl_seconds: int, payload: str = "observation",
-                  clock: str = "arrival", counters: str | None = None) -> DataFrame:
+                  clock: str = "arrival", counters: str | None = None,
+                  strict: bool = False) -> DataFrame:
     """Observations of a stream with their context: ``seq, arrival_ts, obs,
-    context (seq, pos, arrival_ts, items) and live``."""
+    context (seq, pos, arrival_ts, items) and live``. With ``strict``, a
+    message that cannot be processed fails the stream."""
     parsed = messages.parse_messages(envelopes, keep_internal=True)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("cannot process message "), "seq", F.lit(": "), "reason"))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), failure.cast("string")))
     if counters:
         parsed = counted(parsed, counters)
     keyed = messages.keyed_from_parsed(parsed, payload)
@@ -86,9 +91,9 @@ def enrich_stream(envelopes: DataFrame, ttl_seconds: int, clock: str = "arrival"
 
 
 def document_stream(envelopes: DataFrame, settings: Settings,
-                    counters: str | None = None) -> DataFrame:
+                    counters: str | None = None, strict: bool = False) -> DataFrame:
     """The stream form of ``process_messages``."""
-    e = lookup_stream(envelopes, settings.ttl_seconds, counters=counters)
+    e = lookup_stream(envelopes, settings.ttl_seconds, counters=counters, strict=strict)
     context = F.when(F.col("live"), F.col("context.items"))
     return documents(e, "obs", context, settings.axis_order)
 
@@ -134,14 +139,15 @@ def start_job(envelopes: DataFrame, settings: Settings, documents: str | None,
 
     Documents and rejects are two queries with their own checkpoints under
     ``checkpoint``; file sinks write every record exactly once, the Kafka
-    sink at least once. Without a ``quarantine`` folder, rejects are only
-    left out (they still count in neither counter) and each micro-batch is
-    parsed once.
+    sink at least once. Without a ``quarantine`` folder, ``settings.on_error``
+    decides: ``"fail"`` stops the job at a message that cannot be processed,
+    any other value leaves such messages out.
     """
     from fieldnote.sources.files import encoded
     from fieldnote.sources.topic import stream_to_topic
 
-    docs = encoded(document_stream(envelopes, settings, counters=settings.job_name))
+    strict = quarantine is None and settings.on_error == "fail"
+    docs = encoded(document_stream(envelopes, settings, counters=settings.job_name, strict=strict))
     if sink == "kafka":
         doc_query = stream_to_topic(docs.select("value"), settings, f"{checkpoint}/documents")
     else:
@@ -166,6 +172,8 @@ class CounterGauges(StreamingQueryListener):
         self._since_read = {settings.transformed_counter: 0, settings.cache_counter: 0}
         self.total = {settings.transformed_counter: 0, settings.cache_counter: 0}
         self.batches = []
+        self._ended = set()
+        self._change = threading.Condition()
 
     def onQueryStarted(self, event):
         pass
@@ -186,7 +194,14 @@ class CounterGauges(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def wait(self, queries: list[StreamingQuery]) -> None:
+        """Wait until every event of the ended ``queries`` has been counted."""
+        with self._change:
+            self._change.wait_for(lambda: {str(q.runId) for q in queries} <= self._ended)
 
     def read(self, name: str) -> int:
         """The gauge value: the count since the last read, which is reset."""

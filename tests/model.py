@@ -8,6 +8,7 @@ log order, with a dictionary as the context store.
 from __future__ import annotations
 
 import json
+import re
 import math
 
 
@@ -79,10 +80,8 @@ def box(x):
     if isinstance(x, Num):
         return x.value
     if isinstance(x, str):
-        try:
-            return float(x.strip())
-        except ValueError:
-            return None
+        numeric = re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", x)
+        return float(x) if numeric else None
     return None
 
 

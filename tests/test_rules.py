@@ -209,3 +209,30 @@ def test_rejected_collection_writes_nothing(spark):
     log = envelope(spark, [(0, bad), (1, observation())])
     docs = pipeline.process_messages(log, 60).collect()
     assert len(docs) == 1 and docs[0]["contextItems"] is None
+
+
+@pytest.mark.parametrize("text", ['{"a":1}}', '{"a":1} {"b":2}', '{"a":1} x}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}'])
+def test_text_after_the_message_is_malformed(spark, text):
+    # Corrupted on purpose.
+    log = spark.createDataFrame([(1, text)], "seq long, value string").withColumn(
+        "arrival_ts", F.timestamp_seconds(F.lit(0)))
+    assert messages.parse_messages(log).first()["reason"] == "malformed_json"
+
+
+def test_numeric_text_and_long_integers(spark):
+    from fieldnote.functions import jsonv
+    rows = spark.createDataFrame([('{"b":"1.5d","n":12345678901234567890}',), ('{"b":"NaN","n":19.0}',),
+                                  ('{"b":" -2e1 ","n":7}',)], "value string")
+    v = jsonv.parse(F.col("value"))
+    got = rows.select(jsonv.box_value(jsonv.member(v, "b")), jsonv.text(jsonv.member(v, "n"))).collect()
+    assert [tuple(r) for r in got] == [(None, "12345678901234567890"), (None, "19.0"), (-20.0, "7")]
+
+
+def test_strict_stream_stops_at_a_bad_message(spark, tmp_path):
+    log = spark.createDataFrame([(1, "{broken")], "seq long, value string").select(
+        "seq", F.timestamp_seconds(F.lit(0)).alias("arrival_ts"), "value")
+    log.write.parquet(str(tmp_path / "in"))
+    stream = files.stream_envelopes(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    query, = sj.start_job(stream, Settings(on_error="fail"), str(tmp_path / "out"), None, str(tmp_path / "checkpoint"))
+    with pytest.raises(Exception, match="cannot process message 1"):
+        query.awaitTermination()
