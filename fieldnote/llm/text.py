@@ -12,7 +12,9 @@ SPACES = " \t\n\x0b\x0c\r"
 def words(text: Column) -> Column:
     """The words of a text, in order: runs of anything but ASCII white space.
     A null text has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES))
+    spaced = F.coalesce(text, F.lit(""))
+    for space in SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
