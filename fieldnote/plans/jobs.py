@@ -145,7 +145,7 @@ def context_versions(spark, folder):
 def upsert_context_snapshot(spark, folder):
     """Merge the log's writes into the stored snapshot and commit the result
     as the next version of the snapshot table."""
-    table = storage.run_dir(spark, "context_snapshot")
+    table = storage.table_dir(spark, "context_snapshot", folder)
     nxt = contexts.upsert_snapshot(tables.context_snapshot(spark, folder), _writes(spark, folder))
     storage.commit_table(nxt, table)
     return storage.read_committed(spark, table)
@@ -153,7 +153,7 @@ def upsert_context_snapshot(spark, folder):
 
 def expire_context_snapshot(spark, folder):
     """Drop expired rows of the stored snapshot and commit the result."""
-    table = storage.run_dir(spark, "context_snapshot")
+    table = storage.table_dir(spark, "live_context_snapshot", folder)
     kept = contexts.expire_snapshot(tables.context_snapshot(spark, folder), EXPIRE_AT,
                                     EXPIRE_TTL_SECONDS)
     storage.commit_table(kept, table)
@@ -179,7 +179,7 @@ def process_messages_lon_lat(spark, folder):
 
 def process_messages_incremental(spark, folder):
     """Continue from the stored snapshot: documents of the log, and the next
-    snapshot committed beside them."""
+    snapshot committed as the next version of its table."""
     snapshot = tables.context_snapshot(spark, folder)
     log = _log(spark, folder)
     run = storage.run_dir(spark, "incremental")
@@ -187,18 +187,20 @@ def process_messages_incremental(spark, folder):
                                      before=contexts.snapshot_writes(snapshot))
     out = _write_read(docs, f"{run}/documents")
     storage.commit_table(contexts.upsert_snapshot(snapshot, _writes(spark, folder)),
-                         f"{run}/context_snapshot")
+                         storage.table_dir(spark, "next_context_snapshot", folder))
     return out
 
 
 def backfill_time_range(spark, folder):
     """Documents of the observations that arrived in the range, as the full
-    run gives them, written into the range's folder (replacing it)."""
+    run gives them, committed as the next version of the range's table."""
     t0, t1 = BACKFILL_RANGE
     docs = pipeline.process_messages(_log(spark, folder), BACKFILL_TTL_SECONDS)
     part = docs.where((F.col("arrival_ts") >= instant(t0)) & (F.col("arrival_ts") < instant(t1)))
     name = f"range={t0[:10]}_{t1[:10]}"
-    return _write_read(part, f"{storage.run_dir(spark, 'backfill')}/{name}")
+    table = f"{storage.table_dir(spark, 'backfill', folder)}/{name}"
+    storage.commit_table(part, table)
+    return storage.read_committed(spark, table)
 
 
 def encode_documents(spark, folder):

@@ -10,6 +10,7 @@ old table or the new one, never a mix.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str, dataset: str) -> str:
+    """The lasting folder of table ``name`` for one ``dataset`` (its path)."""
+    return f"{shared_root(spark)}/{name}/{hashlib.sha256(dataset.encode()).hexdigest()[:16]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of job ``name`` under the shared root."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
