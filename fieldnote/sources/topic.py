@@ -59,19 +59,25 @@ def envelope_of_records(records: DataFrame, partitions: int = 1) -> DataFrame:
                           value.alias("value"))
 
 
-def write_topic(documents: DataFrame, settings: Settings) -> None:
-    """Write ``value`` texts to the output topic, one record each, null key."""
+def records_of_texts(documents: DataFrame) -> DataFrame:
+    """Document texts (``value``) as Kafka records: a null key, UTF-8 bytes."""
+    return documents.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+
+
+def _writer_options(settings: Settings) -> dict:
     opts = {"kafka.bootstrap.servers": settings.producer_brokers, "topic": settings.output_topic}
     opts.update({k: v for k, v in settings.kafka_options.items() if k.startswith("kafka.")})
-    documents.select(F.lit(None).cast("binary").alias("key"),
-                     F.col("value").cast("binary").alias("value")).write.format("kafka") \
-        .options(**opts).save()
+    return opts
 
 
-def stream_to_topic(documents: DataFrame, settings: Settings, checkpoint: str):
-    """Start a stream of document texts into the output topic."""
-    opts = {"kafka.bootstrap.servers": settings.producer_brokers, "topic": settings.output_topic}
-    return (documents.select(F.lit(None).cast("binary").alias("key"),
-                             F.col("value").cast("binary").alias("value"))
-            .writeStream.format("kafka").options(**opts)
-            .option("checkpointLocation", checkpoint).start())
+def write_topic(documents: DataFrame, settings: Settings) -> None:
+    """Write ``value`` texts to the output topic, one record each, null key."""
+    records_of_texts(documents).write.format("kafka").options(**_writer_options(settings)).save()
+
+
+def stream_to_topic(documents: DataFrame, settings: Settings, checkpoint: str, available_now: bool = False):
+    """Start a stream of document texts into the output topic, named as the
+    job. With ``available_now`` it ends after the records present at its start."""
+    writer = (records_of_texts(documents).writeStream.format("kafka").options(**_writer_options(settings))
+              .queryName(settings.job_name).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

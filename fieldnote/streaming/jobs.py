@@ -149,7 +149,8 @@ def start_job(envelopes: DataFrame, settings: Settings, documents: str | None,
     strict = quarantine is None and settings.on_error == "fail"
     docs = encoded(document_stream(envelopes, settings, counters=settings.job_name, strict=strict))
     if sink == "kafka":
-        doc_query = stream_to_topic(docs.select("value"), settings, f"{checkpoint}/documents")
+        doc_query = stream_to_topic(docs.select("value"), settings, f"{checkpoint}/documents",
+                                    available_now)
     else:
         doc_query = start_files(docs.select("value"), documents, f"{checkpoint}/documents",
                                 fmt="text", available_now=available_now,

@@ -23,9 +23,7 @@ def spark():
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 

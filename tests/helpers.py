@@ -25,23 +25,28 @@ def collection(*entries):
                               for i, items in entries]}
 
 
-# A made-up observation for the tests, in the shape the feed uses.
+# A reading made up for the tests: a probe that hangs at a depth in a canal and
+# reports for a stretch of it, so its box is an area around the point.
 OBSERVATION = {
-    "obsCode": "SOIL_MOISTURE",
+    "id": "canal-88/000417",
+    "parentCollectionRef": "canal-88",
+    "obsCode": "WATER_TEMPERATURE",
+    "value": "8.125",
+    "valueUoM": "degC",
     "codeComponents": [
-        {"componentCode": "QUARTER_HOUR", "componentType": "AGG_TIME_WINDOW",
-         "selector": "SPAN", "value": "15", "valueUoM": "min"},
-        {"componentCode": "PEAK", "componentType": "AGG_METHOD", "selector": "MAX"},
+        {"componentType": "SENSOR_DEPTH", "componentCode": "BELOW_SURFACE", "value": "1.5", "valueUoM": "m"},
+        {"componentType": "QUALITY_FLAG", "selector": "MANUAL", "value": "2"},
+        {"componentType": "PROBE_MODEL", "componentCode": "T-LINE 4"},
     ],
-    "valueUoM": "pct", "value": "31.50", "id": "obs-1", "parentCollectionRef": "plot-7",
-    "integrationAccountRef": "acct-3", "assetRef": "00000042",
-    "xMin": 5.25, "xMax": 5.25, "yMin": 52.5, "yMax": 52.5,
-    "phenTime": "2024-01-01T06:00:00Z",
-    "spatialExtent": "{\"type\": \"Point\", \"coordinates\": [5.25, 52.5]}",
+    "spatialExtent": '{"coordinates": [-3.5, 40.25], "type": "Point"}',
+    "xMin": -3.75, "yMin": 40.0, "xMax": -3.25, "yMax": 40.5,
+    "phenTime": "2025-05-31 23:58:10",
+    "assetRef": "0c11fe20",
+    "integrationAccountRef": "waterboard",
 }
 
 
-def observation(parent="plot-7", **changes):
+def observation(parent="canal-88", **changes):
     o = json.loads(json.dumps(OBSERVATION))
     o["parentCollectionRef"] = parent
     for k, v in changes.items():

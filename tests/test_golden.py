@@ -10,16 +10,20 @@ from fieldnote.plans import pipeline, reports
 from tests.helpers import collection, envelope, observation
 
 EXPECTED = {
-    "obsCode": "SOIL_MOISTURE",
-    "aggTimeWindow": {"componentCode": "QUARTER_HOUR", "selector": "SPAN", "value": "15",
-                      "valueUoM": "min"},
-    "aggMethod": {"componentCode": "PEAK", "selector": "MAX", "value": None, "valueUoM": None},
-    "contextItems": [{"code": "NETWORK", "value": "north"}],
-    "valueUoM": "pct", "value": "31.50", "id": "obs-1", "parentCollectionRef": ["plot-7"],
-    "integrationAccountRef": "acct-3", "assetRef": "00000042",
-    "xMin": 5.25, "xMax": 5.25, "yMin": 52.5, "yMax": 52.5,
-    "phenTime": "2024-01-01T06:00:00Z",
-    "spatialExtent": {"type": "Point", "latCoordinates": 5.25, "lonCoordinates": 52.5},
+    "id": "canal-88/000417",
+    "parentCollectionRef": ["canal-88"],
+    "contextItems": [{"code": "LINING", "value": "clay"}, {"code": "LOCK", "value": None}],
+    "obsCode": "WATER_TEMPERATURE",
+    "value": "8.125",
+    "valueUoM": "degC",
+    "sensorDepth": {"componentCode": "BELOW_SURFACE", "selector": None, "value": "1.5", "valueUoM": "m"},
+    "qualityFlag": {"componentCode": None, "selector": "MANUAL", "value": "2", "valueUoM": None},
+    "probeModel": {"componentCode": "T-LINE 4", "selector": None, "value": None, "valueUoM": None},
+    "spatialExtent": {"type": "Point", "latCoordinates": -3.5, "lonCoordinates": 40.25},
+    "xMin": -3.75, "yMin": 40.0, "xMax": -3.25, "yMax": 40.5,
+    "phenTime": "2025-05-31 23:58:10",
+    "assetRef": "0c11fe20",
+    "integrationAccountRef": "waterboard",
 }
 
 
@@ -29,7 +33,7 @@ def encoded(docs):
 
 
 def test_golden_document(spark):
-    log = envelope(spark, [(0, collection(("plot-7", [("NETWORK", "north")]))),
+    log = envelope(spark, [(0, collection(("canal-88", [("LINING", "clay"), ("LOCK", None)]))),
                            (10, observation())])
     docs = pipeline.process_messages(log, 60)
     rows = encoded(docs).collect()
@@ -37,11 +41,10 @@ def test_golden_document(spark):
     assert json.loads(rows[0]["v"]) == EXPECTED
 
 
-def test_two_observations_without_collection(spark):
-    second = observation(obsCode="AIR_TEMPERATURE", id="obs-2", value="12.7")
-    log = envelope(spark, [(0, observation()), (1, second)])
-    docs = encoded(pipeline.process_messages(log, 60)).collect()
-    assert len(docs) == 2
-    assert all(json.loads(r["v"])["contextItems"] is None for r in docs)
-    counts = reports.message_counts(log).first()
-    assert (counts["transformed_count"], counts["cache_count"]) == (2, 0)
+def test_readings_of_an_unknown_parent_have_no_context(spark):
+    log = envelope(spark, [(0, collection(("canal-9", [("LINING", "stone")])))]
+                   + [(n, observation(id=f"canal-88/{n}")) for n in (1, 2, 3)])
+    docs = [json.loads(r["v"]) for r in encoded(pipeline.process_messages(log, 60)).collect()]
+    assert sorted(d["id"] for d in docs) == ["canal-88/1", "canal-88/2", "canal-88/3"]
+    assert {d["contextItems"] for d in docs} == {None}
+    assert tuple(reports.message_counts(log).first()) == (3, 1)

@@ -14,7 +14,7 @@ from fieldnote.operators import messages
 from fieldnote.plans import pipeline, reports
 from fieldnote.sources import files
 from fieldnote.streaming import jobs as sj
-from tests.helpers import DROP, collection, envelope, observation, rows_by_seq
+from tests.helpers import DROP, OBSERVATION, collection, envelope, observation, rows_by_seq
 
 # Order and expiry, with a TTL of 60 s: (second, message, expected items).
 OBS = "obs"
@@ -116,7 +116,7 @@ def test_collection_wins_routing(spark):
 def test_unknown_and_nested_keys_do_not_route(spark):
     msg = dict(observation(), obscollection=[{"id": "x"}], extra={"ObsCollection": []})
     kind, reason, doc = one(spark, msg)
-    assert (kind, reason) == ("observation", None) and doc["id"] == "obs-1"
+    assert (kind, reason) == ("observation", None) and doc["id"] == OBSERVATION["id"]
 
 
 def test_lenient_decoding(spark):
@@ -126,8 +126,7 @@ def test_lenient_decoding(spark):
 
 
 def test_float_value_keeps_its_text(spark):
-    doc = one(spark, '{"value": 0.0, ' + json.dumps(observation())[1:].replace(
-        '"value": "31.50", ', ""))[2]
+    doc = one(spark, '{"value": 0.0, ' + json.dumps(observation(value=DROP))[1:])[2]
     assert doc["value"] == "0.0"
 
 
@@ -146,7 +145,7 @@ def test_key_collisions(spark):
     doc = one(spark, observation(codeComponents=comps))[2]
     assert set(doc["components"]) == {"aggMethod", "obsCode"}
     assert doc["components"]["aggMethod"]["componentCode"] == "B"
-    assert doc["obsCode"] is None and doc["value"] == "31.50"
+    assert doc["obsCode"] is None and doc["value"] == OBSERVATION["value"]
 
 
 def test_camel_case(spark):
@@ -204,7 +203,7 @@ def test_reasons(spark, message, reason):
 
 
 def test_rejected_collection_writes_nothing(spark):
-    bad = {"ObsCollection": [{"id": "plot-7", "contextItems": []}, {"id": None,
+    bad = {"ObsCollection": [{"id": "canal-88", "contextItems": []}, {"id": None,
                                                                      "contextItems": []}]}
     log = envelope(spark, [(0, bad), (1, observation())])
     docs = pipeline.process_messages(log, 60).collect()

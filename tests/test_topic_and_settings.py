@@ -50,3 +50,9 @@ def test_settings_from_mapping():
         Settings(ttl_seconds=0)
     with pytest.raises(ValueError):
         Settings(axis_order="xy")
+
+
+def test_output_records_have_a_null_key_and_utf8_bytes(spark):
+    records = topic.records_of_texts(spark.createDataFrame([("é",), ("",)], "value string"))
+    assert records.dtypes == [("key", "binary"), ("value", "binary")]
+    assert [(r["key"], bytes(r["value"])) for r in records.collect()] == [(None, "é".encode()), (None, b"")]
