@@ -195,8 +195,8 @@ def backfill_time_range(spark, folder):
     """Documents of the observations that arrived in the range, as the full
     run gives them, committed as the next version of the range's table."""
     t0, t1 = BACKFILL_RANGE
-    docs = pipeline.process_messages(_log(spark, folder), BACKFILL_TTL_SECONDS)
-    part = docs.where((F.col("arrival_ts") >= instant(t0)) & (F.col("arrival_ts") < instant(t1)))
+    in_range = (F.col("arrival_ts") >= instant(t0)) & (F.col("arrival_ts") < instant(t1))
+    part = pipeline.process_messages(_log(spark, folder), BACKFILL_TTL_SECONDS, readings=in_range)
     name = f"range={t0[:10]}_{t1[:10]}"
     table = f"{storage.table_dir(spark, 'backfill', folder)}/{name}"
     storage.commit_table(part, table)

@@ -67,15 +67,19 @@ def log_buckets(log: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Bucke
 
 def enriched_log(log: DataFrame, ttl_seconds: int = 60, *, payload: str = "observation",
                  bucket_rows: int = DEFAULT_BUCKET_ROWS, before: DataFrame | None = None,
-                 writes_too: bool = False) -> DataFrame:
+                 writes_too: bool = False, readings: Column | None = None) -> DataFrame:
     """Valid observations of a log with their as-of context.
 
     ``before`` optionally holds writes made before the log (a context
     snapshot as ``id, seq, pos, arrival_ts, contextItems``). With
     ``writes_too`` the write rows are kept as well (``is_write`` true).
+    ``readings`` says which observations are wanted; the others are dropped
+    before the shuffle, while every write still counts.
     """
     buckets = log_buckets(log, bucket_rows)
     keyed = messages.keyed_messages(spread(log), payload=payload)
+    if readings is not None:
+        keyed = keyed.where(F.col("is_write") | readings)
     if before is not None:
         keyed = keyed.unionByName(before.select(
             F.col("id").alias("key"), "seq", "pos", "arrival_ts", F.lit(True).alias("is_write"),
@@ -108,11 +112,12 @@ def documents_of(enriched: DataFrame, axis_order: str = "lat_lon") -> DataFrame:
 
 def process_messages(log: DataFrame, ttl_seconds: int = 60, axis_order: str = "lat_lon",
                      bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                     before: DataFrame | None = None) -> DataFrame:
+                     before: DataFrame | None = None, readings: Column | None = None) -> DataFrame:
     """One document per valid observation message, with the context in force
-    at its arrival. Invalid messages give nothing and write nothing."""
-    return documents_of(enriched_log(log, ttl_seconds, bucket_rows=bucket_rows, before=before),
-                        axis_order)
+    at its arrival. Invalid messages give nothing and write nothing.
+    ``before`` and ``readings`` are those of :func:`enriched_log`."""
+    return documents_of(enriched_log(log, ttl_seconds, bucket_rows=bucket_rows, before=before,
+                                     readings=readings), axis_order)
 
 
 def enrich_asof(log: DataFrame, ttl_seconds: int = 60,

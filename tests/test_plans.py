@@ -1,5 +1,7 @@
 """Physical plan checks of the batch pipeline."""
 
+from pyspark.sql import functions as F
+
 from fieldnote.plans import pipeline
 from fieldnote.sources import tables
 
@@ -53,3 +55,11 @@ def test_one_bucket_is_one_window(spark, sf001):
     text = plan_text(pipeline.process_messages(log, 60))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
     assert text.count("Window") >= 1
+
+
+def test_unwanted_readings_are_dropped_before_the_shuffle(spark, sf001):
+    log = tables.obs_log(spark, sf001)
+    wanted = F.col("arrival_ts") < F.lit("2025-06-03").cast("timestamp")
+    text = plan_text(pipeline.process_messages(log, 60, readings=wanted))
+    shuffle = text.index("Exchange hashpartitioning(key")
+    assert text.index("2025-06-03", shuffle) < text.index("Generate", shuffle)
