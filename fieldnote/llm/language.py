@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 GAP = 32
 ORDER = 3
 #: Bytes that the dense cost table of all languages may take in a worker; with
-#: more languages or scripts the longest context is shortened to fit.
+#: more languages or scripts, the contexts that were seen are searched instead.
 TABLE_BYTES = 256 << 20
 #: Symbols scored at a time, which bounds a worker's memory for any text.
 SLICE = 1 << 19
@@ -79,9 +79,15 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=1)
-def compiled(model: LanguageModel) -> "CostTable":
-    """The model's cost table, built once in each Python worker."""
-    return CostTable(model)
+def compiled(model: LanguageModel) -> "CostTable | SeenContexts":
+    """The model's costs, built once in each Python worker."""
+    cells = (len(_seen_bytes(model)) + 1) ** (ORDER + 1)
+    return (CostTable if 4 * len(model.trees) * cells <= TABLE_BYTES else SeenContexts)(model)
+
+
+def _seen_bytes(model: LanguageModel) -> np.ndarray:
+    grams = [np.unique(np.frombuffer(g, np.int64).astype(np.uint32).view(np.uint8)) for _, g, _ in model.trees]
+    return np.unique(np.concatenate(grams))
 
 
 class CostTable:
@@ -89,23 +95,20 @@ class CostTable:
 
     def __init__(self, model: LanguageModel):
         trees = [(np.frombuffer(g, np.int64), np.frombuffer(n, np.int64)) for _, g, n in model.trees]
-        seen = np.unique(np.concatenate([g for g, _ in trees]).astype(np.uint32).view(np.uint8))
+        seen = _seen_bytes(model)
         self.languages = [lang for lang, _, _ in model.trees]
         #: Symbol 0 stands for every byte that no language was seen to use.
         self.index = np.zeros(256, np.int64)
         self.index[seen] = np.arange(1, len(seen) + 1)
         self.size = k = len(seen) + 1
-        self.order = ORDER
-        while self.order > 1 and 4 * len(trees) * k ** (self.order + 1) > TABLE_BYTES:
-            self.order -= 1
-        self.cost = np.empty((k ** (self.order + 1), len(trees)), np.float32)
+        self.cost = np.empty((k ** (ORDER + 1), len(trees)), np.float32)
         for i, (grams, counts) in enumerate(trees):
             self.cost[:, i] = self._bits(grams, counts)
 
     def _bits(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         k = self.size
         probability = np.full(k, 1.0 / k, np.float32)
-        for order in range(self.order + 1):
+        for order in range(ORDER + 1):
             code = np.zeros(len(grams), np.int64)
             for shift in range(8 * order, -1, -8):
                 code = code * k + self.index[(grams >> shift) & 255]
@@ -127,12 +130,56 @@ class CostTable:
         for start in range(ORDER, len(coded), SLICE):
             end = min(start + SLICE, len(coded))
             code = np.zeros(end - start, np.int64)
-            for back in range(self.order, -1, -1):
+            for back in range(ORDER, -1, -1):
                 code = code * self.size + coded[start - back:end - back]
             total += self.cost.take(code, axis=0).sum(axis=0, dtype=np.float64)
         return total
 
 
+class SeenContexts:
+    """The same costs as in a ``CostTable``, searched in sorted arrays of the
+    sequences and contexts that were seen, so that memory follows the trees."""
+
+    def __init__(self, model: LanguageModel):
+        self.languages = [lang for lang, _, _ in model.trees]
+        self.unseen = float(np.log2(len(_seen_bytes(model)) + 1))
+        self.trees = [[self._level(np.frombuffer(g, np.int64), np.frombuffer(n, np.int64), order)
+                       for order in range(ORDER, -1, -1)] for _, g, n in model.trees]
+
+    @staticmethod
+    def _level(grams: np.ndarray, counts: np.ndarray, order: int) -> tuple:
+        """A mask, sequences and their bits, contexts and the bits of their escape."""
+        mask = (1 << 8 * (order + 1)) - 1
+        cells, place = np.unique(grams & mask, return_inverse=True)
+        n = np.bincount(place, counts)
+        contexts, group = np.unique(cells >> 8, return_inverse=True)
+        kinds = np.bincount(group)
+        total = np.bincount(group, n) + kinds
+        return mask, cells, -np.log2(n / total[group]), contexts, -np.log2(kinds / total)
+
+    def bits(self, symbols: np.ndarray) -> np.ndarray:
+        """Bits per language for the symbols after the first ORDER."""
+        total = np.zeros(len(self.languages))
+        for start in range(ORDER, len(symbols), SLICE):
+            grams, counts = np.unique(_grams(symbols[start - ORDER:start + SLICE]).astype(np.int64), return_counts=True)
+            for i, levels in enumerate(self.trees):
+                left, n = grams, counts
+                for mask, cells, cost, contexts, escape in levels:
+                    known, at = _find(cells, left & mask)
+                    total[i] += cost[at[known]] @ n[known]
+                    left, n = left[~known], n[~known]
+                    known, at = _find(contexts, (left & mask) >> 8)
+                    total[i] += escape[at[known]] @ n[known]
+                total[i] += self.unseen * n.sum()
+        return total
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and where."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return keys[at] == wanted, at
+
+
 def train(labelled: DataFrame, rows_per_language: int = 2000) -> LanguageModel:
     """Count byte sequences in about ``rows_per_language`` texts of each value
     of ``lang``, chosen by a hash of the text; fewer if there are fewer. Rows
