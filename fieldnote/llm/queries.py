@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldnote.llm import language, line_dedup, lm, mixing, neighbours, packing, quality, secrets, simhash
+from fieldnote.llm import language, line_dedup, lm, mixing, neighbours, packing, quality, secrets, simhash, token_files
+from fieldnote.sources.storage import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.search(vectors, F.col("id") % 20 == 0, k=20).select(
         F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids, read back from compact files."""
+    path = run_dir(spark, "token_ids")
+    token_files.write(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
