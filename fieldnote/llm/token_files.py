@@ -13,6 +13,7 @@ Encoding and decoding work on whole arrays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,17 @@ LAYOUTS = [(1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7),
            (20, 3), (30, 2), (60, 1), (120, 0)]
 ESCAPE = len(LAYOUTS)
 COUNTS = np.array([n for n, _ in LAYOUTS] + [1])
+NO_WORD = ESCAPE + 1
+#: Ids that are divided into words together; no word goes on beyond.
+STRETCH = 4096
 #: Words between two entries of ``offsets``.
 BLOCK = 256
 #: Characters of text that a task tokenizes at a time; a longer document is taken whole.
-CHARACTERS = 4_000_000
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+CHARACTERS = 2_000_000
+#: Distinct words whose ids a Python worker remembers, about.
+REMEMBERED = 700_000
+#: Words of letters that are tokenized as one text.
+TOGETHER = 200
 SEGMENT = ("shard int, first long, tokens long, doc_ids array<long>, lengths array<long>, "
            "words binary, offsets binary, escapes binary")
 DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
@@ -40,22 +46,11 @@ DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, offsets and escaped ids of an array of non-negative integers."""
     ids = ids.astype(np.uint64)
-    bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
-    selector = np.where(bits > 60, ESCAPE, 0).astype(np.uint8)
-    widest, size = bits, 1
-    for i, (count, width) in enumerate(LAYOUTS):
-        if count > len(ids):
-            break
-        while size < count:  # the widest of the next ``count`` ids, from shorter stretches
-            step = min(size, count - size)
-            widest, size = np.maximum(widest[:-step], widest[step:]), size + step
-        selector[:len(widest)][widest <= width] = i
-    jumps, at, starts = COUNTS[selector].tolist(), 0, []
-    while at < len(jumps):
-        starts.append(at)
-        at += jumps[at]
-    starts = np.array(starts, np.int64)
-    chosen = selector[starts]
+    whole = len(ids) // STRETCH * STRETCH
+    parts = [_choose(part) for part in (ids[:whole].reshape(-1, STRETCH), ids[None, whole:]) if part.size]
+    chosen = np.concatenate([np.zeros(0, np.uint8), *parts])
+    starts = np.flatnonzero(chosen != NO_WORD)
+    chosen = chosen[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for i, (count, width) in enumerate(LAYOUTS):
         here = np.flatnonzero(chosen == i)
@@ -66,6 +61,31 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, starts[::BLOCK], ids[starts[escaped]]
 
 
+def _choose(ids: np.ndarray) -> np.ndarray:
+    """For every id of a table, the selector of the word that begins there, or
+    ``NO_WORD``. Each row is filled from its left, all rows side by side."""
+    bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
+    selector = np.where(bits > 60, ESCAPE, 0).astype(np.uint8)
+    widest, size = bits, 1
+    for i, (count, width) in enumerate(LAYOUTS):
+        if count > ids.shape[1]:
+            break
+        while size < count:  # the widest of the next ``count`` ids, from shorter stretches
+            step = min(size, count - size)
+            widest, size = np.maximum(widest[:, :-step], widest[:, step:]), size + step
+        selector[:, :widest.shape[1]][widest <= width] = i
+    selector, jumps = selector.ravel(), COUNTS[selector].ravel()
+    chosen = np.full(ids.size, NO_WORD, np.uint8)
+    at = np.arange(0, ids.size, ids.shape[1])
+    ends = at + ids.shape[1]
+    while len(at):
+        chosen[at] = selector[at]
+        at = at + jumps[at]
+        if (at == ends).any():
+            at, ends = at[at < ends], ends[at < ends]
+    return chosen
+
+
 def decode(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
     """The ids that consecutive words hold."""
     selector = (words >> np.uint64(60)).astype(np.int64)
@@ -90,57 +110,123 @@ def decode_range(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, st
     return ids[skip:skip + stop - start]
 
 
-class WordIds(dict):
-    """Numbers the words that it is asked for, and holds the token ids of each.
+class Numbers(dict):
+    """Numbers the keys that it is asked for, and lists the new ones."""
 
-    Tokens never cross white space, so every distinct word is tokenized once and
-    texts are put together from the words' ids.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self):
         super().__init__()
-        self.tokenizer = tokenizer
-        self.new: list[bytes] = []
-        self.lengths, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.new = []
+
+    def __missing__(self, key) -> int:
+        self.new.append(key)
+        self[key] = number = len(self)
+        return number
+
+    def size(self) -> int:
+        return len(self)
 
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        self[word] = len(self)
-        return self[word]
+    def cut(self, size: int) -> None:
+        while len(self) > size:
+            self.popitem()
+
+
+class Lists:
+    """Lists of token ids by number, in flat arrays."""
+
+    def __init__(self):
+        self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> None:
+        """Append lists that lie in ``ids`` one after the other, in this ``order``."""
+        back = np.argsort(order)
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.starts, self.lengths = np.append(self.starts, starts[back]), np.append(self.lengths, lengths[back])
+        self.ids = np.append(self.ids, ids)
+
+    def size(self) -> tuple[int, int]:
+        return len(self.starts), len(self.ids)
+
+    def cut(self, size: tuple[int, int]) -> None:
+        self.starts, self.lengths, self.ids = self.starts[:size[0]], self.lengths[:size[0]], self.ids[:size[1]]
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these lists, one after the other, and the length of each."""
+        lengths = self.lengths[numbers]
+        shift = self.starts[numbers] - (np.cumsum(lengths) - lengths)
+        return self.ids[np.arange(lengths.sum()) + np.repeat(shift, lengths)], lengths
+
+
+class Words:
+    """The token ids of texts, put together from those of their distinct words.
+
+    Tokens never cross white space, so every distinct word is tokenized once. A word
+    of letters is known without its closing punctuation, too.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.words, self.parts, self.word_ids, self.part_ids = Numbers(), Numbers(), Lists(), Lists()
 
     def tokenize(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by ``end_id``, and the number of ids of each."""
-        if len(self) > REMEMBERED:
-            self.__init__(self.tokenizer)
-        codes, sizes = [], []
+        known = [column.size() for column in (self.words, self.parts, self.word_ids, self.part_ids)]
+        numbers, sizes = [], []
         for text in texts:
             words = text.split()
-            codes.extend(map(self.__getitem__, words))
+            numbers.extend(map(self.words.__getitem__, words))
             sizes.append(len(words))
         self._learn()
-        codes = np.array(codes, np.int64)
-        lengths = self.lengths[codes]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        ends = np.cumsum(sizes)
-        totals = before[ends] - before[ends - sizes]
-        closing = np.cumsum(totals + 1) - 1
-        out = np.empty(int(before[-1]) + len(texts), np.uint32)
-        is_end = np.zeros(len(out), bool)
-        is_end[closing] = True
-        out[is_end] = end_id
-        within = np.arange(before[-1]) - np.repeat(before[:-1], lengths)
-        out[~is_end] = self.ids[np.repeat(self.starts[codes], lengths) + within]
-        return out, totals + 1
+        ids, lengths = self.word_ids.take(np.array(numbers, np.int64))
+        if len(self.words) > REMEMBERED:  # the words met first are the frequent ones
+            for column, size in zip((self.words, self.parts, self.word_ids, self.part_ids), known):
+                column.cut(size)
+        before, ends = np.concatenate([[0], np.cumsum(lengths)]), np.cumsum(sizes)
+        return np.insert(ids, before[ends], end_id), before[ends] - before[ends - sizes] + 1
 
     def _learn(self) -> None:
-        if not self.new:
-            return
-        found = self.tokenizer.encode_batch([w.decode() for w in self.new], add_special_tokens=False)
-        lengths = np.array([len(f.ids) for f in found], np.int64)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.array([i for f in found for i in f.ids], np.uint32)])
-        self.new = []
+        pairs = [self.parts[part] for word in self.words.new for part in _divide(word.decode())]
+        self.words.new = []
+        new, self.parts.new = self.parts.new, []
+        plain = np.array([_is_plain(part) for part in new], bool)
+        order = np.argsort(~plain, kind="stable")
+        found = [self._encode([new[i] for i in order[at:at + TOGETHER]]) for at in range(0, len(new), TOGETHER)]
+        if found:
+            self.part_ids.add(np.concatenate([ids for ids, _ in found]), np.concatenate([n for _, n in found]), order)
+        ids, lengths = self.part_ids.take(np.array(pairs, np.int64))
+        self.word_ids.add(ids, lengths.reshape(-1, 2).sum(axis=1), np.arange(len(pairs) // 2))
+
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts and the number of ids of each. Words of letters are
+        encoded together, as each of them ends with the next token that closes a word."""
+        if _is_plain(parts[-1]):
+            [together] = self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)
+            ids = np.array(together.ids, np.uint32)
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(parts):
+                return ids, np.diff(ends, prepend=0)
+        alone = [f.ids for f in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.array([i for a in alone for i in a], np.uint32), np.array([len(a) for a in alone])
+
+
+@lru_cache(maxsize=1)
+def remembered_words(definition: str) -> Words:
+    """The words that a Python worker knows, which serve all its tasks."""
+    return Words(definition)
+
+
+def _is_plain(part: str) -> bool:
+    """True for words of Latin, Greek and Cyrillic letters."""
+    return part.isalpha() and (part.isascii() or max(part) < "\u0530")
+
+
+def _divide(word: str) -> tuple[str, str]:
+    """A word of letters and its closing punctuation; any other word whole."""
+    letters = word.rstrip(".,;:!?")
+    if not _is_plain(letters):
+        return word, ""
+    return letters.lower() if letters.isascii() else letters, word[len(letters):]
 
 
 def write(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) -> None:
@@ -155,7 +241,7 @@ def write(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 1) ->
         definition = file.read()
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, first, shard = WordIds(Tokenizer.from_str(definition)), 0, TaskContext.get().partitionId()
+        words, first, shard = remembered_words(definition), 0, TaskContext.get().partitionId()
         for batch in batches:
             texts = [(t or "").encode() for t in batch["text"]]
             group = np.cumsum([len(t) for t in texts]) // CHARACTERS

@@ -36,6 +36,16 @@ TEXTS = [None, "", " \n ", "Hello, World's 42nd\tnight ride\x1cnow", "a<|endoft
          "word " * 3000, "x" * 5000, "Hello, World's 42nd\tnight ride\x1cnow"]
 
 
+def test_words_are_forgotten_and_learned_again(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 3)
+    tokenizer = Tokenizer.from_file(PATH)
+    words = token_files.Words(tokenizer.to_str())
+    for text in ["one two, three", "Two four! five? éa. 6:", "one, five SIX'S four.. x-y", "", "seven one", "four 6: one"]:
+        ids, lengths = words.tokenize([text.encode(), b"one five"], 1)
+        want = [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in (text, "one five")]
+        assert (ids.tolist(), lengths.tolist()) == (sum(want, []), [len(w) for w in want])
+
+
 @pytest.mark.parametrize("characters", [token_files.CHARACTERS, 40])
 def test_files_hold_every_document(spark, monkeypatch, characters):
     monkeypatch.setattr(token_files, "CHARACTERS", characters)
