@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from dataclasses import dataclass, field, replace
 
 # Names and defaults the job exposes to its operators: topic names, broker
@@ -28,6 +29,15 @@ class Settings:
     (coordinate 0 is called latCoordinates) or ``"lon_lat"`` for GeoJSON
     order; ``on_error`` is ``"fail"`` (the first bad message stops the job) or
     ``"quarantine"`` (bad messages are set aside with a reason).
+
+    The running job reads ``input_folder`` instead of the topic, and writes
+    ``output_folder`` instead of the output topic, where they are given: Parquet
+    files with the columns of Kafka records. ``partitions`` is the topic's number of
+    partitions; with several, records are ordered by time, partition and offset, and
+    may arrive up to ``lateness_seconds`` behind those of other partitions.
+    ``checkpoint`` holds the job's progress and context; rejected messages go to
+    ``quarantine_folder``. With ``available_now`` the job ends when it has read
+    what was there at its start.
     """
 
     input_topic: str = DEFAULT_INPUT_TOPIC
@@ -44,6 +54,13 @@ class Settings:
     axis_order: str = "lat_lon"
     on_error: str = "fail"
     kafka_options: dict = field(default_factory=dict)
+    partitions: int = 1
+    lateness_seconds: int = 60
+    input_folder: str | None = None
+    output_folder: str | None = None
+    quarantine_folder: str | None = None
+    checkpoint: str | None = None
+    available_now: bool = False
 
     def __post_init__(self):
         if self.ttl_seconds <= 0:
@@ -56,6 +73,20 @@ class Settings:
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)
 
+    @classmethod
+    def from_file(cls, path: str) -> "Settings":
+        """Build settings from a TOML file with the names of :meth:`from_mapping`,
+        dotted or as tables."""
+        def flat(table: dict, prefix: str = "") -> dict:
+            names = {}
+            for name, value in table.items():
+                nested = isinstance(value, dict) and name != "kafka_options"
+                names |= flat(value, f"{prefix}{name}.") if nested else {prefix + name: value}
+            return names
+
+        with open(path, "rb") as file:
+            return cls.from_mapping(flat(tomllib.load(file)))
+
     @classmethod
     def from_mapping(cls, conf: dict) -> "Settings":
         """Build settings from a flat mapping such as a parsed config file.

@@ -5,7 +5,7 @@ every field is then read from the variant, which is a binary navigation and
 not another text parse. These helpers implement the decoding rules:
 
 * a string field accepts a JSON string, number or boolean; numbers and
-  booleans become their JSON text (a float as Spark renders a double);
+  booleans become their JSON text, numbers exactly as sent (``12.70``);
 * a bounding-box field accepts a number or numeric text; missing or null
   gives 0.0;
 * an object or array where a scalar is declared is a type mismatch.
@@ -36,6 +36,19 @@ def parse(text: Column) -> Column:
     return F.get(F.transform(F.array(pair), first), 0)
 
 
+def quote_numbers(text: Column, names: list[str]) -> Column:
+    """The JSON text with every bare number under one of the keys ``names`` in quotes.
+
+    A parsed number has lost its text: ``12.70`` and ``1.270e+01`` are one value.
+    Keys written with ``\\u`` escapes are not recognised; their numbers are
+    rendered from the value. Inside a string every quote is escaped, so no text
+    that merely looks like a field is changed.
+    """
+    number = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    field = rf'"({"|".join(names)})"([ \t\n\r]*:[ \t\n\r]*){number}(?=[ \t\n\r,}}])'
+    return F.regexp_replace(text, field, '"$1"$2"$3"')
+
+
 def is_object_text(text: Column) -> Column:
     """True when the text, without surrounding JSON white space, is braced.
 

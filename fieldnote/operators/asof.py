@@ -52,16 +52,19 @@ class Buckets:
             F.floor(offset / F.lit(str(self.width)).cast(exact)).cast("int"))
 
 
+def buckets_over(low, high, rows: int, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets:
+    """Buckets for so many rows whose ``seq`` lies between ``low`` and ``high``."""
+    if not rows or low is None:
+        return Buckets(0, 1, 1)
+    count = max(1, -(-int(rows) // max(1, bucket_rows)))
+    return Buckets(int(low), max(1, -(-(int(high) - int(low) + 1) // count)), count)
+
+
 def plan_buckets(seqs: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets:
     """Choose buckets from a frame with a ``seq`` column (one small job)."""
     row = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return Buckets(0, 1, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    count = max(1, -(-n // max(1, bucket_rows)))
-    width = max(1, -(-(hi - lo + 1) // count))
-    return Buckets(lo, width, count)
+    return buckets_over(row["lo"], row["hi"], row["n"], bucket_rows)
 
 
 def latest_write(rows: DataFrame, write_fields: list[str], buckets: Buckets | None = None,

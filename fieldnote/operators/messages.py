@@ -35,6 +35,8 @@ COMPONENT_FIELDS = ("componentCode", "componentType", "selector", "value", "valu
 _COMPONENT_VARIANTS = "array<struct<" + ",".join(f"{n}:variant" for n in COMPONENT_FIELDS) + ">>"
 _ENTRY_VARIANTS = "array<struct<id:variant,contextItems:variant>>"
 _ITEM_VARIANTS = "array<struct<code:variant,value:variant>>"
+#: Keys whose bare numbers are kept as text.
+_TEXT_KEYS = sorted({*schemas.STRING_FIELDS, *COMPONENT_FIELDS, "code"})
 _TOP_FIELDS = [n for n, _ in schemas.OBSERVATION_FIELDS] + ["ObsCollection"]
 
 
@@ -140,7 +142,7 @@ def parse_messages(log: DataFrame, keep_internal: bool = False) -> DataFrame:
     the log are kept. The message is parsed once; each field is read and
     typed once, in staged projections, and every rule reads those columns.
     """
-    parsed = log.select("*", jsonv.parse(F.col("value")).alias("v"),
+    parsed = log.select("*", jsonv.parse(jsonv.quote_numbers(F.col("value"), _TEXT_KEYS)).alias("v"),
                         jsonv.is_object_text(F.col("value")).alias("_m_braced"))
     malformed = F.col("value").isNull() | F.col("v").isNull() | ~_m("braced")
     kind = (F.when(malformed, F.lit("malformed"))
@@ -272,6 +274,12 @@ def keyed_messages(log: DataFrame, payload: str = "observation") -> DataFrame:
 
 def keyed_from_parsed(p: DataFrame, payload: str = "observation") -> DataFrame:
     """:func:`keyed_messages` of a log already parsed with ``keep_internal``."""
+    obs, units = _payload_and_units(payload)
+    return _one_per_unit(p.select("seq", "arrival_ts", obs, F.posexplode(units).alias("pos", "unit")))
+
+
+def _payload_and_units(payload: str) -> tuple[Column, Column]:
+    """The observation of a parsed message, and an array of what it writes or reads."""
     valid = F.col("reason").isNull()
     if payload == "observation":
         obs = decoded_observation()
@@ -286,9 +294,10 @@ def keyed_from_parsed(p: DataFrame, payload: str = "observation") -> DataFrame:
     units = (F.when(valid & (F.col("kind") == "collection"), writes)
              .when(valid & (F.col("kind") == "observation"), reading)
              .otherwise(F.array().cast(UNIT_ARRAY)))
-    exploded = p.select("seq", "arrival_ts", "kind",
-                        F.when(F.col("kind") == "observation", obs).alias("obs"),
-                        F.posexplode(units).alias("pos", "unit"))
+    return F.when(F.col("kind") == "observation", obs).alias("obs"), units
+
+
+def _one_per_unit(exploded: DataFrame) -> DataFrame:
     return exploded.select(
         F.col("unit.key").alias("key"), "seq", F.col("pos").cast("int").alias("pos"),
         "arrival_ts", F.col("unit.is_write").alias("is_write"),
@@ -296,6 +305,22 @@ def keyed_from_parsed(p: DataFrame, payload: str = "observation") -> DataFrame:
         F.when(~F.col("unit.is_write"), F.col("obs")).alias("obs"))
 
 
+def decoded_messages(log: DataFrame) -> DataFrame:
+    """One typed row per message of a log, for jobs that keep it between steps:
+    ``seq, arrival_ts, kind, reason, obs``, ``rejected`` (the text of an invalid
+    message) and ``units``, of which :func:`keyed_units` makes rows."""
+    obs, units = _payload_and_units("observation")
+    return parse_messages(log, keep_internal=True).select(
+        "seq", "arrival_ts", "kind", "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("rejected"),
+        obs, units.alias("units"))
+
+
+def keyed_units(decoded: DataFrame) -> DataFrame:
+    """:func:`keyed_messages` of stored or cached :func:`decoded_messages`. Without
+    storing them, Spark would copy the whole parse into a filter on ``units``."""
+    return _one_per_unit(decoded.select("seq", "arrival_ts", "obs", F.posexplode("units").alias("pos", "unit")))
+
+
 def explode_collections(log: DataFrame) -> DataFrame:
     """``seq, pos, id, contextItems, arrival_ts``: one row per entry of each
     valid collection message, in message order."""

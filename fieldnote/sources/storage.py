@@ -99,6 +99,12 @@ def commit_folder(df: DataFrame, folder: str) -> None:
     fs.create(marker, True).close()
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote during this run."""
+    path, fs = _fs(spark, folder)
+    fs.delete(path, True)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     marker, fs = _fs(spark, f"{folder}/{MARKER}")
     return bool(fs.exists(marker))

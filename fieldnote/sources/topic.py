@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from fieldnote.config import Settings
 
 
+#: The columns of Kafka records that the job uses.
+RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
+
+
 def _reader_options(settings: Settings) -> dict:
     opts = {"kafka.bootstrap.servers": settings.consumer_brokers,
             "subscribe": settings.input_topic,
@@ -72,7 +76,12 @@ def _writer_options(settings: Settings) -> dict:
 
 def write_topic(documents: DataFrame, settings: Settings) -> None:
     """Write ``value`` texts to the output topic, one record each, null key."""
-    records_of_texts(documents).write.format("kafka").options(**_writer_options(settings)).save()
+    write_records(records_of_texts(documents), settings)
+
+
+def write_records(records: DataFrame, settings: Settings) -> None:
+    """Write records (``key`` and ``value``) to the output topic."""
+    records.write.format("kafka").options(**_writer_options(settings)).save()
 
 
 def stream_to_topic(documents: DataFrame, settings: Settings, checkpoint: str, available_now: bool = False):

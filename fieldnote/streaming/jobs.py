@@ -172,7 +172,6 @@ class CounterGauges(StreamingQueryListener):
         self._lock = threading.Lock()
         self._since_read = {settings.transformed_counter: 0, settings.cache_counter: 0}
         self.total = {settings.transformed_counter: 0, settings.cache_counter: 0}
-        self.batches = []
         self._ended = set()
         self._change = threading.Condition()
 
@@ -183,11 +182,13 @@ class CounterGauges(StreamingQueryListener):
         metrics = event.progress.observedMetrics.get(self.settings.job_name)
         if metrics is None:
             return
-        t, c = int(metrics["transformed_count"]), int(metrics["cache_count"])
+        self.add(int(metrics["transformed_count"]), int(metrics["cache_count"]))
+
+    def add(self, transformed: int, cached: int) -> None:
+        """Count the observations and collection messages of one micro-batch."""
         with self._lock:
-            self.batches.append((event.progress.batchId, t, c))
-            for name, n in ((self.settings.transformed_counter, t),
-                            (self.settings.cache_counter, c)):
+            for name, n in ((self.settings.transformed_counter, transformed),
+                            (self.settings.cache_counter, cached)):
                 self._since_read[name] += n
                 self.total[name] += n
 
@@ -199,10 +200,11 @@ class CounterGauges(StreamingQueryListener):
             self._ended.add(str(event.runId))
             self._change.notify_all()
 
-    def wait(self, queries: list[StreamingQuery]) -> None:
+    def wait(self, queries: list[StreamingQuery], seconds: float = 300) -> None:
         """Wait until every event of the ended ``queries`` has been counted."""
         with self._change:
-            self._change.wait_for(lambda: {str(q.runId) for q in queries} <= self._ended)
+            if not self._change.wait_for(lambda: {str(q.runId) for q in queries} <= self._ended, seconds):
+                raise TimeoutError(f"the end of a stream was not reported within {seconds} s")
 
     def read(self, name: str) -> int:
         """The gauge value: the count since the last read, which is reset."""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import re
-import math
 
 
 class _Dup(Exception):
@@ -52,24 +51,10 @@ def as_text(x):
     if isinstance(x, bool):
         return "true" if x else "false"
     if isinstance(x, Num):
-        if x.is_int:
-            return str(int(x.text))
-        return java_double(float(x.text))
+        return x.text
     return x
 
 
-def java_double(d):
-    """Double rendering as the JVM prints it, for the values in the tests."""
-    if d == 0:
-        return "-0.0" if math.copysign(1, d) < 0 else "0.0"
-    r = repr(d)
-    if "e" in r or "E" in r or abs(d) >= 1e7 or abs(d) < 1e-3:
-        m, e = f"{d:.17e}".split("e")
-        m = repr(float(m))
-        return f"{m}E{int(e)}"
-    return r if "." in r else r + ".0"
-
-
 def is_container(x):
     return isinstance(x, (dict, list))
 

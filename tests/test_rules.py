@@ -235,3 +235,14 @@ def test_strict_stream_stops_at_a_bad_message(spark, tmp_path):
     query, = sj.start_job(stream, Settings(on_error="fail"), str(tmp_path / "out"), None, str(tmp_path / "checkpoint"))
     with pytest.raises(Exception, match="cannot process message 1"):
         query.awaitTermination()
+
+
+def test_bare_numbers_keep_their_text(spark):
+    # Messages made up for the test; the note only looks like a field.
+    sent = ['12.70', '1.270e+01', '-0', '5E3', '19.0', '12345678901234567890.10', '"7.50"', 'true']
+    texts = [json.dumps(observation(value=0, note='a "value": 1.50, "id" : 2.0 }')).replace('"value": 0', f'"value" :\t{v}') for v in sent]
+    bad = texts[0].replace("12.70", "012.70")
+    log = envelope(spark, [(i, t) for i, t in enumerate(texts + [bad])])
+    got = {r.seq: r.value for r in messages.decode_observations(log).collect()}
+    assert [got[i + 1] for i in range(len(sent))] == [v.strip('"') for v in sent]
+    assert len(got) == len(sent)
