@@ -19,9 +19,9 @@ from fieldnote.functions.components import (keyed_components, pivot_components,
                                             project_components)
 from fieldnote.functions.geometry import parse_spatial_extent
 from fieldnote.functions.timecols import instant
-from fieldnote.operators import contexts, messages
-from fieldnote.plans import pipeline, reports
-from fieldnote.sources import storage, tables
+from fieldnote.operators import capacity, contexts, messages
+from fieldnote.plans import pipeline, readings, reports
+from fieldnote.sources import files, storage, tables, topic
 
 # Working parameters of the jobs.
 TTL_SECONDS = 60
@@ -35,6 +35,12 @@ BACKFILL_TTL_SECONDS = 86_400
 PEAK_TTL_SECONDS = 3_600
 INTERVAL_SECONDS = 3_600
 COVERAGE_TTL_SECONDS = 86_400
+STORE_TTLS = [60, 3_600, 86_400]
+STORE_CAPACITIES = [10, 100, 1_000]
+REPAIR_WAIT_SECONDS = 86_400
+DAILY_TTL_SECONDS = 86_400
+DAILY_CONTEXT_CODE = "CROP"
+SILENT_GAP_SECONDS = 259_200
 
 
 # Reference SQL (DuckDB, over views named after the tables) stating what some
@@ -160,6 +166,24 @@ def expire_context_snapshot(spark, folder):
     return storage.read_committed(spark, table)
 
 
+def context_snapshot_history(spark, folder):
+    """Commit a version of the stored snapshot for every day of the log, and list which
+    versions hold each write."""
+    table = storage.table_dir(spark, "context_history", folder)
+    changes, last = contexts.snapshot_changes(tables.context_snapshot(spark, folder), _writes(spark, folder))
+    storage.commit_changes(changes, last, table)
+    return contexts.version_ranges(*storage.read_changes(spark, table))
+
+
+def size_context_store(spark, folder):
+    """Lookups that would succeed, by lifetime and capacity of the context store."""
+    log = _log(spark, folder)
+    buckets = pipeline.log_buckets(log)
+    keyed = _write_read(messages.keyed_messages(tables.spread(log), payload="ids").drop("items", "obs"),
+                        storage.run_dir(spark, "store_size"))
+    return capacity.store_outcomes(keyed, STORE_TTLS, STORE_CAPACITIES, buckets)
+
+
 # Enrichment -------------------------------------------------------------------
 
 def enrich_asof(spark, folder):
@@ -191,6 +215,16 @@ def process_messages_incremental(spark, folder):
     return out
 
 
+def repair_missing_context(spark, folder):
+    """Corrected documents for observations whose context came later, also written as
+    records for the output topic."""
+    run = storage.run_dir(spark, "repairs")
+    repaired = _write_read(pipeline.repair_missing_context(_log(spark, folder), TTL_SECONDS, REPAIR_WAIT_SECONDS),
+                           f"{run}/documents")
+    topic.records_of_texts(files.encoded(repaired)).write.parquet(f"{run}/records")
+    return repaired
+
+
 def backfill_time_range(spark, folder):
     """Documents of the observations that arrived in the range, as the full
     run gives them, committed as the next version of the range's table."""
@@ -222,7 +256,6 @@ def topic_sink(spark, folder):
 
 def replay_messages(spark, folder):
     """Backfill from stored envelope files: typed documents and JSON lines."""
-    from fieldnote.sources import files
     run = storage.run_dir(spark, "replay")
     log = files.read_envelopes(spark, tables.table_path(folder, "obs_log"), "parquet")
     docs = pipeline.process_messages(log, TTL_SECONDS)
@@ -245,6 +278,22 @@ def process_messages_strict(spark, folder):
     return modes.run_strict(_log(spark, folder), TTL_SECONDS, f"{run}/documents")
 
 
+# Readings ---------------------------------------------------------------------
+
+def publish_readings(spark, folder):
+    """The readings table, written anew."""
+    return _write_read(readings.publish_readings(_log(spark, folder), TTL_SECONDS), storage.run_dir(spark, "readings"))
+
+
+def daily_readings(spark, folder):
+    typed = readings.publish_readings(_log(spark, folder), DAILY_TTL_SECONDS)
+    return readings.daily_readings(typed, DAILY_CONTEXT_CODE)
+
+
+def silent_devices(spark, folder):
+    return readings.silent_devices(_log(spark, folder), SILENT_GAP_SECONDS)
+
+
 # Typed landing drops ------------------------------------------------------------
 
 def project_observations(spark, folder):

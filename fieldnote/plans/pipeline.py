@@ -17,7 +17,7 @@ from fieldnote.functions.components import document_components, keyed_components
 from fieldnote.functions.geometry import parse_spatial_extent
 from fieldnote.functions.timecols import alive
 from fieldnote.operators import messages
-from fieldnote.operators.asof import DEFAULT_BUCKET_ROWS, Buckets, latest_write, plan_buckets
+from fieldnote.operators.asof import DEFAULT_BUCKET_ROWS, Buckets, latest_write, next_write, plan_buckets
 from fieldnote.sources.tables import spread
 
 
@@ -90,19 +90,20 @@ def enriched_log(log: DataFrame, ttl_seconds: int = 60, *, payload: str = "obser
     return enrich(keyed, ttl_seconds, buckets)
 
 
-def documents(rows: DataFrame, obs: str, context: Column, axis_order: str = "lat_lon"
-              ) -> DataFrame:
-    """Document rows from rows holding a typed observation struct ``obs``.
+def documents(rows: DataFrame, obs: str, context: Column, axis_order: str = "lat_lon",
+              keep: tuple[str, ...] = ()) -> DataFrame:
+    """Document rows from rows holding a typed observation struct ``obs``, followed by
+    the columns to ``keep``.
 
     The component keys are computed once per row in their own projection,
     then deduplicated and mapped; the last projection assembles the fields.
     """
-    keyed = rows.select("seq", "arrival_ts", F.col(obs).alias("_obs"), context.alias("_ctx"),
+    keyed = rows.select("seq", "arrival_ts", *keep, F.col(obs).alias("_obs"), context.alias("_ctx"),
                         keyed_components(F.col(obs)["codeComponents"]).alias("_keyed"))
-    mapped = keyed.select("seq", "arrival_ts", "_obs", "_ctx",
+    mapped = keyed.select("seq", "arrival_ts", *keep, "_obs", "_ctx",
                           document_components(keyed=F.col("_keyed")).alias("_comps"))
     return mapped.select("seq", "arrival_ts", *document_columns(
-        F.col("_obs"), F.col("_ctx"), axis_order, comps=F.col("_comps")))
+        F.col("_obs"), F.col("_ctx"), axis_order, comps=F.col("_comps")), *keep)
 
 
 def documents_of(enriched: DataFrame, axis_order: str = "lat_lon") -> DataFrame:
@@ -120,6 +121,21 @@ def process_messages(log: DataFrame, ttl_seconds: int = 60, axis_order: str = "l
                                      readings=readings), axis_order)
 
 
+def repair_missing_context(log: DataFrame, ttl_seconds: int, wait_seconds: int, axis_order: str = "lat_lon",
+                           bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Corrected documents of observations that went out without context, from the
+    next collection message that writes their parent, named by ``context_seq``. It
+    must arrive less than ``wait_seconds`` after the observation; later messages are
+    not considered."""
+    rows = enriched_log(log, ttl_seconds, bucket_rows=bucket_rows, writes_too=True)
+    # Of the entries that one message holds for an id, the last one counts: it comes first here.
+    turned = rows.withColumn("pos", -F.col("pos"))
+    found = next_write(turned, ["arrival_ts", "items"], log_buckets(log, bucket_rows), out="later")
+    late = found.where(~F.col("is_write") & ~F.col("live") & alive(
+        F.col("arrival_ts"), F.col("later.arrival_ts"), wait_seconds)).withColumn("context_seq", F.col("later.seq"))
+    return documents(late, "obs", F.col("later.items"), axis_order, keep=("context_seq",))
+
+
 def enrich_asof(log: DataFrame, ttl_seconds: int = 60,
                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Each valid observation with the write it used: ``seq, id,

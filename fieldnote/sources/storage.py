@@ -14,6 +14,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 
@@ -78,6 +79,28 @@ def commit_table(df: DataFrame, table: str) -> str:
     return folder
 
 
+def commit_changes(changes: DataFrame, last_version: int, table: str) -> int:
+    """Append the versions of ``changes`` (by its column ``version``) that ``table``
+    does not have yet, up to ``last_version``; returns how many that were.
+
+    Committed versions are never written again, so a repeated run adds none and
+    readers of earlier versions always see the same rows."""
+    spark = changes.sparkSession
+    done = _committed_versions(spark, table)
+    new = range(done[-1] + 1 if done else 0, last_version + 1)
+    if new:
+        changes.where(F.col("version") >= new[0]).write.mode("overwrite").parquet(f"{table}/changes/from={new[0]:06d}")
+        marker, fs = _fs(spark, f"{table}/v{last_version:06d}/{MARKER}")  # commits all new versions at once
+        fs.create(marker, False).close()
+    return len(new)
+
+
+def read_changes(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The changes of all committed versions, and the number of the last one."""
+    last = _committed_versions(spark, table)[-1]
+    return spark.read.parquet(f"{table}/changes").drop("from").where(F.col("version") <= last), last
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     done = _committed_versions(spark, table)
     if not done:
