@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldnote.sources.storage import run_dir
+from fieldnote.sources.storage import discard, run_dir
 
 
 class Scratch:
@@ -26,3 +26,8 @@ class Scratch:
         self._count += 1
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard_earlier(self) -> None:
+        """Delete the tables of this run but the last, once nothing reads them any more."""
+        for i in range(self._count - 1):
+            discard(self.spark, f"{self.root}/{i:04d}")
