@@ -51,8 +51,8 @@ def mix(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     taken whole ``taken / size`` times, rounded down; what remains are its
     leading words, and only one document of a source has a remainder. Runs with
     one ``seed`` agree. A null or empty text has size 0 and is taken 0 times.
-    Rows that repeat a document are taken alike. ``settings`` go to
-    ``targets``."""
+    Rows that repeat a document are taken alike. Columns of the names that this adds
+    are replaced. ``settings`` go to ``targets``."""
     scratch = Scratch(docs.sparkSession, "mixing")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = scratch.save(docs.select("source", order.alias("order"), word_count(F.col("text")).alias("size")))
@@ -62,13 +62,14 @@ def mix(docs: DataFrame, seed: int = 17, **settings) -> DataFrame:
     sources = scratch.save(sources.withColumns(
         {"epochs": F.floor(words_due / whole), "extra": words_due % whole}))
     last = scratch.save(_last_taken(sized, sources))
-    plan = scratch.save(_by_source(sources, last, "left").drop("extra", "source"))
-    more = (F.when(F.col("order") < F.col("last"), F.col("size"))
-            .when(F.col("order") == F.col("last"), F.least("words", "size")).otherwise(0))
-    rows = docs.withColumns({"order": order, "size": word_count(F.col("text"))})
-    return (rows.join(plan, rows["source"].eqNullSafe(plan["of"]), "left")
-            .withColumn("taken", F.coalesce(F.col("epochs") * F.col("size") + more, F.lit(0)).cast("long"))
-            .drop("of", "order", "epochs", "last", "words"))
+    plan = scratch.save(_by_source(sources, last, "left").select(
+        "source_size", "target", F.struct("of", "epochs", "last", "words").alias("_plan")))
+    more = (F.when(order < F.col("_plan.last"), F.col("size"))
+            .when(order == F.col("_plan.last"), F.least("_plan.words", "size")).otherwise(0))
+    rows = docs.drop("source_size", "target", "taken").withColumn("size", word_count(F.col("text")))
+    return (rows.join(plan, rows["source"].eqNullSafe(plan["_plan.of"]), "left")
+            .withColumn("taken", F.coalesce(F.col("_plan.epochs") * F.col("size") + more, F.lit(0)).cast("long"))
+            .drop("_plan"))
 
 
 def expand(mixed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ a task is cut into lengths that are powers of two, which need no padding.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,9 @@ from pyspark.sql import DataFrame
 
 #: The split pattern of byte-level BPE vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern knows it, in runs that are encoded apart.
+LONG = 10_000
+LONG_RUN = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 #: Sequences that are filled together.
 BLOCK = 256
 #: Cost of a token pair within a piece, beside 1 for each token.
@@ -48,6 +52,19 @@ def load_tokenizer(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def encode_text(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of any text. A very long run of white space exceeds the stack of the
+    split pattern, so it is encoded apart: all of it that the pattern takes as one
+    piece, which leaves the last character to the word that follows."""
+    parts, at = [], 0
+    for run in LONG_RUN.finditer(text) if len(text) >= LONG else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        parts.append(tokenizer.encode_to_numpy(text[at:run.start()], allowed_special="all"))
+        parts.append(np.array(tokenizer._core_bpe.encode_single_piece(text[run.start():end].encode()), np.uint32))
+        at = end
+    return np.concatenate([*parts, tokenizer.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024) -> DataFrame:
     """Pack ``docs`` (columns ``doc_id`` and ``text``) into sequences of at
     most ``length`` tokens, a power of two. Each text is followed by token 0; a
@@ -64,7 +81,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024) -> DataFrame:
         packer = Packer(length, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
+                ids = encode_text(encode, text or "").astype("<u4")
                 packer.add(doc_id, np.append(ids, np.uint32(0)))
             yield packer.take()
         packer.finish()
