@@ -4,8 +4,9 @@ NN-descent builds a graph that links every vector to near ones: neighbours of a
 vector are likely to be neighbours of each other, so each round compares the
 neighbours of every vector, forward and reverse, and keeps the best per vector.
 A first graph comes from comparing vectors that share the same strongest random
-directions, in several drawings, which connects all parts. Queries walk the graph greedily from their own neighbours to ever
-nearer ones.
+directions, in several drawings, which connects most parts. Queries walk the graph
+greedily from their own neighbours to ever nearer ones. Equal vectors are one node, and
+a query whose part of the graph is too small is compared with all vectors.
 
 For the graph, vectors get one more component that makes all norms equal, so
 that long vectors do not attract every link, and are rounded to bytes. Results
@@ -51,10 +52,59 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     ``query``, ``rank`` from 1, ``id`` and ``score``, ties by smaller ``id``.
     Unusable vectors and null ids take no part; a table of one gives nothing."""
     scratch = Scratch(vectors.sparkSession, "neighbours")
-    points = scratch.save(vectors.where(F.col("id").isNotNull() & usable(F.col("vector")))
-                          .select("id", F.col("vector").cast("array<double>").alias("vector"), queries.alias("asks")))
-    graph = build_graph(points, scratch)
-    return _walk(points, graph, k, scratch)
+    rows = scratch.save(vectors.where(F.col("id").isNotNull() & usable(F.col("vector")))
+                        .select("id", F.col("vector").cast("array<double>").alias("vector"), queries.alias("asks")))
+    points = scratch.save(rows.groupBy("vector").agg(F.min("id").alias("id"), F.max("asks").alias("asks")))
+    copies = scratch.save(rows.join(points.select("vector", F.col("id").alias("node")), "vector").select("node", "id", "asks"))
+    # Of equal vectors only those with the smallest ids can be among the nearest.
+    least = copies.withColumn("_n", F.row_number().over(Window.partitionBy("node").orderBy("id"))).where(
+        F.col("_n") <= k + 1).select(F.col("node").alias("at"), F.col("id").alias("copy"))
+    least = scratch.save(least)
+
+    def nearest(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "copy")
+        return scratch.save(found.join(least, F.col("id") == F.col("at")).withColumn("_n", F.row_number().over(order))
+                            .where(F.col("_n") <= k + 1).select(F.col("query").alias("node"), "copy", "score"))
+
+    asked = points.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("sought"))
+    itself = _products(asked.select("query", F.col("query").alias("id")), points, asked)
+    near = nearest(_walk(points, build_graph(points, scratch), k, scratch).select("query", "id", "score").union(itself))
+    enough = near.groupBy("node").count().where(F.col("count") >= min(k + 1, rows.count()))
+    lacking = scratch.save(asked.join(enough, F.col("query") == F.col("node"), "left_anti"))
+    if lacking.take(1):
+        every = nearest(_products(_compare_all(points, lacking, k), points, asked).union(
+            itself.join(lacking, "query", "left_semi")))
+        near = near.join(enough, "node", "left_semi").union(every)
+    ranks = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    return (copies.where("asks").select("node", F.col("id").alias("query")).join(near, "node")
+            .where("copy != query").select("query", F.col("copy").alias("id"), "score")
+            .withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= k)
+            .select("query", "rank", "id", "score"))
+
+
+def _compare_all(points: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``query`` and ``id`` of the ``k`` nearest others in every batch of points, so of
+    all. The queries are taken ``GROUP`` at a time, as each task holds them."""
+    parts, found = -(-asked.count() // GROUP), None
+    for part in range(parts):
+        held = asked.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part).toPandas()
+        if not len(held):
+            continue
+
+        def compare(batches: Iterator[pd.DataFrame], held: pd.DataFrame = held) -> Iterator[pd.DataFrame]:
+            ids, sought = held["query"].to_numpy(), np.stack(held["sought"].to_numpy())
+            for batch in batches:
+                if len(batch):
+                    batch = batch.sort_values("id")  # the smaller of equally near ones comes first
+                    score = sought @ np.stack(batch["vector"].to_numpy()).T
+                    score[ids[:, None] == batch["id"].to_numpy()] = -np.inf
+                    best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+                    pairs = pd.DataFrame({"query": np.repeat(ids, best.shape[1]), "id": batch["id"].to_numpy()[best].ravel()})
+                    yield pairs[pairs["query"] != pairs["id"]]
+
+        now = points.select("id", "vector").mapInPandas(compare, "query long, id long")
+        found = now if found is None else found.union(now)
+    return found
 
 
 def build_graph(points: DataFrame, scratch: Scratch) -> DataFrame:
@@ -166,6 +216,11 @@ def _scored(expanded: DataFrame, links: DataFrame, points: DataFrame, asked: Dat
                .where("id != query").distinct())
     if known is not None:
         reached = reached.join(known, ["query", "id"], "left_anti")
+    return _products(reached, points, asked)
+
+
+def _products(reached: DataFrame, points: DataFrame, asked: DataFrame) -> DataFrame:
+    """Pairs of ``query`` and ``id`` with their inner product."""
     product = F.aggregate(F.zip_with("sought", "vector", lambda a, b: a * b), F.lit(0.0), lambda t, x: t + x)
     return (reached.join(points.select("id", "vector"), "id").join(asked, "query")
             .select("query", "id", product.alias("score")))
