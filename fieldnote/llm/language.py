@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -78,9 +77,19 @@ class LanguageModel:
     trees: tuple[tuple[str, bytes, bytes], ...]
 
 
-@lru_cache(maxsize=1)
+#: The compiled model that a Python worker holds.
+_HELD: dict = {}
+
+
 def compiled(model: LanguageModel) -> "CostTable | SeenContexts":
     """The model's costs, built once in each Python worker."""
+    if model not in _HELD:
+        _HELD.clear()  # the table before it must go first, as each is large
+        _HELD[model] = _compile(model)
+    return _HELD[model]
+
+
+def _compile(model: LanguageModel) -> CostTable | SeenContexts:
     cells = (len(_seen_bytes(model)) + 1) ** (ORDER + 1)
     return (CostTable if 4 * len(model.trees) * cells <= TABLE_BYTES else SeenContexts)(model)
 
