@@ -81,7 +81,7 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is under a language model that learned from
     four fifths of them."""
     docs = _table(spark, folder, "documents")
-    scored = lm.score(docs, docs.where(~_held_out(5)))
+    scored = lm.score(docs, ~_held_out(5))
     return scored.select("doc_id", _held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 
