@@ -231,4 +231,5 @@ def predict(text: Column, model: LanguageModel) -> Column:
                             float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    return guess(text)
+    # Else a filter on the result would have Spark call the function twice, each with its own table.
+    return guess.asNondeterministic()(text)
