@@ -1,12 +1,16 @@
-"""Approximate nearest neighbours by largest inner product, over a graph.
+"""Nearest neighbours by largest inner product, over a graph.
 
 NN-descent builds a graph that links every vector to near ones: neighbours of a
 vector are likely to be neighbours of each other, so each round compares the
 neighbours of every vector, forward and reverse, and keeps the best per vector.
 A first graph comes from comparing vectors that share the same strongest random
 directions, in several drawings, which connects most parts. Queries walk the graph
-greedily from their own neighbours to ever nearer ones. Equal vectors are one node, and
-a query whose part of the graph is too small is compared with all vectors.
+greedily from their own neighbours to ever nearer ones. Equal vectors are one node.
+
+A graph may miss near vectors, as among vectors without clusters, in very tight ones or
+of very unlike lengths. So an exact check follows: what the walk found sets a bound for
+each query, and every vector that reaches it is added. It multiplies blocks of queries
+with blocks of vectors, and few pairs pass the bounds.
 
 For the graph, vectors get one more component that makes all norms equal, so
 that long vectors do not attract every link, and are rounded to bytes. Results
@@ -48,7 +52,7 @@ def usable(vector: Column) -> Column:
 def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """``vectors`` has a unique ``id`` (long) and a ``vector`` (array of
     numbers, all of one length); ``queries`` tells which rows are queries.
-    Returns for each query its ``k`` nearest other rows that the search found:
+    Returns for each query its ``k`` nearest other rows:
     ``query``, ``rank`` from 1, ``id`` and ``score``, ties by smaller ``id``.
     Unusable vectors and null ids take no part; a table of one gives nothing."""
     scratch = Scratch(vectors.sparkSession, "neighbours")
@@ -69,12 +73,11 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     asked = points.where("asks").select(F.col("id").alias("query"), F.col("vector").alias("sought"))
     itself = _products(asked.select("query", F.col("query").alias("id")), points, asked)
     near = nearest(_walk(points, build_graph(points, scratch), k, scratch).select("query", "id", "score").union(itself))
-    enough = near.groupBy("node").count().where(F.col("count") >= min(k + 1, rows.count()))
-    lacking = scratch.save(asked.join(enough, F.col("query") == F.col("node"), "left_anti"))
-    if lacking.take(1):
-        every = nearest(_products(_compare_all(points, lacking, k), points, asked).union(
-            itself.join(lacking, "query", "left_semi")))
-        near = near.join(enough, "node", "left_semi").union(every)
+    bounds = near.groupBy("node").agg(F.when(F.count("*") > k, F.min("score")).alias("bound"))
+    missed = _reaching(points, asked.join(bounds, F.col("query") == F.col("node")), k, scratch)
+    known = near.select(F.col("node").alias("query"), F.col("copy").alias("id"))
+    added = scratch.save(_products(missed.join(known, ["query", "id"], "left_anti"), points, asked))
+    near = near.union(added.join(least, F.col("id") == F.col("at")).select(F.col("query").alias("node"), "copy", "score"))
     ranks = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     return (copies.where("asks").select("node", F.col("id").alias("query")).join(near, "node")
             .where("copy != query").select("query", F.col("copy").alias("id"), "score")
@@ -82,29 +85,42 @@ def search(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
             .select("query", "rank", "id", "score"))
 
 
-def _compare_all(points: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """``query`` and ``id`` of the ``k`` nearest others in every batch of points, so of
-    all. The queries are taken ``GROUP`` at a time, as each task holds them."""
-    parts, found = -(-asked.count() // GROUP), None
-    for part in range(parts):
-        held = asked.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part).toPandas()
-        if not len(held):
-            continue
-
-        def compare(batches: Iterator[pd.DataFrame], held: pd.DataFrame = held) -> Iterator[pd.DataFrame]:
-            ids, sought = held["query"].to_numpy(), np.stack(held["sought"].to_numpy())
+def _reaching(points: DataFrame, asked: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """``query`` and ``id`` of all other points whose product with a query reaches its
+    ``bound``, or of the ``k`` nearest in each block of points if these are more."""
+    def packed(rows: DataFrame, vector: str, *columns: str) -> DataFrame:
+        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if len(batch):
-                    batch = batch.sort_values("id")  # the smaller of equally near ones comes first
-                    score = sought @ np.stack(batch["vector"].to_numpy()).T
-                    score[ids[:, None] == batch["id"].to_numpy()] = -np.inf
-                    best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                    pairs = pd.DataFrame({"query": np.repeat(ids, best.shape[1]), "id": batch["id"].to_numpy()[best].ravel()})
-                    yield pairs[pairs["query"] != pairs["id"]]
-
-        now = points.select("id", "vector").mapInPandas(compare, "query long, id long")
-        found = now if found is None else found.union(now)
-    return found
+                for start in range(0, len(batch), GROUP):
+                    part = batch.iloc[start:start + GROUP]
+                    yield pd.DataFrame({vector: [np.stack(part[vector].to_numpy()).tobytes()]} |
+                                       {c: [part[c].to_numpy().tobytes()] for c in columns})
+
+        schema = ", ".join(f"{c} binary" for c in (vector, *columns))
+        return scratch.save(rows.select(vector, *columns).mapInPandas(pack, schema))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                queries, ids = np.frombuffer(row.query, np.int64), np.frombuffer(row.id, np.int64)
+                order = np.argsort(ids)  # the smaller of equally near ones comes first
+                ids, vectors = ids[order], np.frombuffer(row.vector).reshape(len(ids), -1)[order]
+                sought, bound = np.frombuffer(row.sought).reshape(len(queries), -1), np.frombuffer(row.bound)
+                score = sought @ vectors.T
+                score[queries[:, None] == ids] = -np.inf
+                # Sums in another order may differ in their last digits.
+                slack = 1e-12 * np.linalg.norm(sought, axis=1) * np.linalg.norm(vectors, axis=1).max()
+                reach = (score >= (bound - slack)[:, None]) & (score > -np.inf)
+                many = np.flatnonzero(reach.sum(axis=1) > k)
+                best = np.argsort(-score[many], axis=1, kind="stable")[:, :k]
+                reach[many] = False
+                reach[many[:, None], best] = True
+                at, other = np.nonzero(reach)
+                yield pd.DataFrame({"query": queries[at], "id": ids[other]})
+
+    bounded = asked.withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+    pairs = packed(bounded, "sought", "query", "bound").crossJoin(packed(points, "vector", "id"))
+    return pairs.mapInPandas(compare, "query long, id long")
 
 
 def build_graph(points: DataFrame, scratch: Scratch) -> DataFrame:

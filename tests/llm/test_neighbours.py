@@ -33,3 +33,9 @@ def test_opposite_groups_and_copies(spark, points):
 def test_many_equal_vectors(spark):
     points = [[1, 2, 2]] * 3000 + [[2, 1, 2]] * 10
     assert search(spark, points, 20, step=500) == all_pairs(points, 20, step=500)
+
+
+def test_vectors_without_clusters_and_of_unlike_lengths(spark):
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(6000, 48)) * np.exp(2 * draw.normal(size=(6000, 1)))
+    assert search(spark, points, 20, step=200) == all_pairs(points, 20, step=200)
