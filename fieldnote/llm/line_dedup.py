@@ -11,8 +11,9 @@ of each group by ``(doc_id, line number)`` is kept.
 Equal lines are merged before anything is compared, so a line that stands in very
 many documents counts once. The lines of a band are sorted by the band that follows,
 which brings those that are alike next to each other, and each meets the ``NEAR``
-lines before it and the first. So in bands of few lines all pairs meet, the pairs
-grow with the number of lines, and no band is gathered in one place.
+lines before it and the first. This finds most groups. In crowded bands, where that
+left out pairs, all lines that are not in one group yet then meet, in blocks, so no
+link is lost and no band is gathered in one place.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ BANDS = 6
 CHECKS, AGREE = 8, 4
 #: Lines before it that a line of a band meets, and how many of those that pass are compared.
 NEAR, PARTNERS = 12, 3
+#: Lines of a crowded band that are compared at once with as many others.
+BLOCK = 4000
 #: Characters of text sketched at a time; a longer document is taken whole.
 CHARACTERS = 500_000
 #: The multipliers of the hash functions, odd numbers drawn with a fixed seed.
@@ -69,8 +72,14 @@ def drop_near_duplicate_lines(docs: DataFrame, similarity: float = 0.8) -> DataF
     kinds = scratch.save(lines.groupBy("line").agg(
         F.min(F.struct(*PLACE)).alias("first"), (F.count("*") > 1).alias("repeated"),
         F.first("bands").alias("bands"), F.first("checks").alias("checks")))
-    pairs = scratch.save(_candidates(kinds))
-    groups = scratch.save(connected_components(_similar(texts, kinds, pairs, similarity, scratch), scratch))
+    found = scratch.save(_candidates(kinds))
+    pairs, crowded = found.where("band is null").drop("band"), found.where("band is not null").select("band")
+    edges = scratch.save(_similar(texts, kinds, pairs, similarity, scratch))
+    groups = scratch.save(connected_components(edges, scratch))
+    rest = scratch.save(_across_groups(kinds, groups, crowded, scratch).join(pairs, ["line", "other"], "left_anti"))
+    if rest.take(1):
+        edges = edges.union(_similar(texts, kinds, rest, similarity, scratch))
+        groups = scratch.save(connected_components(edges, scratch))
     kept = scratch.save(_kept_places(kinds, groups, scratch))
     extra = lines.select(*PLACE, "line").join(kept, "line").where(F.struct(*PLACE) != F.col("kept"))
     gone = scratch.save(extra.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("_gone")).select(
@@ -148,18 +157,60 @@ def _of_texts(docs: pd.DataFrame, least: float) -> pd.DataFrame:
 
 
 def _candidates(kinds: DataFrame) -> DataFrame:
-    """Pairs of lines that share a band and look alike."""
+    """Pairs of lines that share a band and look alike, and in rows of their own each
+    ``band`` of which some pairs may be missing."""
     following = F.get("bands", (F.col("j") + 1) % BANDS)
     banded = kinds.select("line", "bands", "checks", F.posexplode("bands").alias("j", "band")).select(
         "band", following.alias("next"), "line.x", "line.y", "checks")
     ordered = banded.repartition("band").sortWithinPartitions("band", "next", "x", "y")
-    found = ordered.mapInPandas(_neighbours, "ax bigint, ay bigint, bx bigint, by bigint").distinct()
+    return _pairs(ordered.mapInPandas(_neighbours, "ax bigint, ay bigint, bx bigint, by bigint, band bigint"), "band")
+
+
+def _pairs(found: DataFrame, *columns: str) -> DataFrame:
     a, b = (F.struct(F.col(f"{n}x").alias("x"), F.col(f"{n}y").alias("y")) for n in "ab")
-    return found.select(a.alias("line"), b.alias("other"))
+    return found.distinct().select(a.alias("line"), b.alias("other"), *columns)
+
+
+def _ordered(pairs: np.ndarray) -> pd.DataFrame:
+    """Pairs of names, each pair once and its smaller name first."""
+    flip = (pairs[:, 0] > pairs[:, 2]) | ((pairs[:, 0] == pairs[:, 2]) & (pairs[:, 1] > pairs[:, 3]))
+    pairs[flip] = pairs[flip][:, [2, 3, 0, 1]]
+    return pd.DataFrame(np.unique(pairs, axis=0), columns=["ax", "ay", "bx", "by"])
+
+
+def _across_groups(kinds: DataFrame, groups: DataFrame, crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs of lines in crowded bands that look alike and are in different groups."""
+    root = F.xxhash64(F.coalesce("root", "line")).alias("root")
+    lines = scratch.save(kinds.select("line", "checks", F.explode("bands").alias("band")).join(crowded, "band")
+                         .join(groups.withColumnRenamed("node", "line"), "line", "left")
+                         .select("band", "line.x", "line.y", "checks", root))
+    several = lines.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("root").alias("a"),
+                                        F.max("root").alias("b")).where("a != b").select("band", "blocks")
+    columns = ["x", "y", "checks", "root", "block"]
+    met = (lines.join(several, "band").withColumn("block", F.pmod(F.xxhash64("x", "y"), "blocks"))
+           .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
+           .groupBy("band", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+           .agg(*[F.collect_list(c).alias(c) for c in columns]))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                names, root, block = np.stack([row.x, row.y], 1), np.asarray(row.root), np.asarray(row.block)
+                checks = np.asarray(row.checks, np.int64).view(np.uint8).reshape(-1, CHECKS)
+                others = np.flatnonzero(block == row.high)
+                for some in np.array_split(np.flatnonzero(block == row.low), len(block) // 200 + 1):
+                    agree = np.zeros((len(some), len(others)), np.uint8)
+                    for i in range(CHECKS):
+                        agree += checks[some, i][:, None] == checks[others, i]
+                    at, other = np.nonzero((agree >= AGREE) & (root[some][:, None] != root[others]))
+                    yield _ordered(np.concatenate([names[some[at]], names[others[other]]], 1))
+
+    return _pairs(met.select("low", "high", *columns).mapInPandas(compare, "ax bigint, ay bigint, bx bigint, by bigint"))
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each line, those of its band shortly before it, and the first, that look alike."""
+    """For each line, those of its band shortly before it, and the first, that look alike;
+    and the bands where others before it may look alike, too."""
     before = np.zeros((0, 5), np.int64)
     for batch in batches:
         rows = np.concatenate([before, batch[["band", "next", "x", "y", "checks"]].to_numpy(np.int64)])
@@ -168,18 +219,19 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = np.maximum.accumulate(np.where(opens, np.arange(len(band)), 0))
         new = np.arange(len(before), len(band))
         partners, found = np.zeros(len(band), np.int64), []
+        crowded = [band[new[new - first[new] > NEAR]]]
         for distance in [*range(1, NEAR + 1), 0]:
             other = new - distance if distance else first[new]
             at, other = new[(other >= first[new]) & (other < new)], other[(other >= first[new]) & (other < new)]
             alike = (checks[at] == checks[other]).sum(axis=1) >= AGREE
-            alike &= (partners[at] < PARTNERS) | (distance == 0)
+            enough = (partners[at] >= PARTNERS) & (distance > 0)
+            crowded.append(band[at[alike & enough]])
+            alike &= ~enough
             at, other = at[alike], other[alike]
             partners[at] += 1
             found.append(np.concatenate([names[at], names[other]], 1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        flip = (pairs[:, 0] > pairs[:, 2]) | ((pairs[:, 0] == pairs[:, 2]) & (pairs[:, 1] > pairs[:, 3]))
-        pairs[flip] = pairs[flip][:, [2, 3, 0, 1]]
-        yield pd.DataFrame(pairs, columns=["ax", "ay", "bx", "by"])
+        yield _ordered(np.concatenate(found)).assign(band=None)
+        yield pd.DataFrame({"band": np.unique(np.concatenate(crowded))}).reindex(columns=["ax", "ay", "bx", "by", "band"])
         last = first[-1]
         before = np.concatenate([rows[last:last + 1], rows[max(last + 1, len(rows) - NEAR):]])
 
