@@ -11,7 +11,8 @@ blocks, sent as packed arrays by range of hash: a frequent pair is one entry
 per block, and no task holds the vocabulary. Customers are seated at tables by
 Gibbs sampling. Given the totals of the restaurants, each pair is seated by
 itself, with random numbers drawn from its hash, so that all blocks agree; the
-totals are summed again after each pass. Probabilities are averaged over samples.
+totals are summed again after each pass, until they settle. Probabilities are
+averaged over samples.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ from fieldnote.llm.staging import Scratch
 from fieldnote.llm.text import SPACES
 
 STRENGTH = 1.0
-#: Passes that settle the restaurants' totals, and samples that are averaged.
-PASSES, SAMPLES = 1, 4
+#: The totals have settled when a pass changes them by less than this share.
+#: ``PASSES`` ends a search that does not settle.
+SETTLED, PASSES = 0.005, 30
+#: Samples that are averaged.
+SAMPLES = 4
 #: Bytes of text in a block, over a million words.
-BLOCK = 8 << 20
+BLOCK = 6 << 20
 
 _IS_SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -303,8 +307,11 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
 
         totals = scratch.save(_sum_up(with_answers(answers, settle(now, done > 0), _REQUEST), measure))
         customers, tables = _totals(totals, "total", 2)
+        settled = abs(customers - now.customers) <= SETTLED * customers and abs(tables - now.tables) <= SETTLED * tables
         parent = Parent(types, customers, tables, now.discount, now.context_discount)
         answers = counts.union(totals)
+        if settled:
+            break
     smooth = tokens + 0.5 * (types + 1)
 
     def rate(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:

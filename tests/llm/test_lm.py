@@ -63,3 +63,11 @@ def test_held_out_texts_gain_from_the_word_before(spark):
     perplexity = 10 ** (-sum(r.score for r in rows) / sum(r.n_tokens for r in rows))
     single = 10 ** (-sum(r.base_score for r in rows) / sum(r.n_tokens for r in rows))
     assert perplexity < 3.5 and single > 80
+
+
+def test_totals_settle_before_texts_are_scored(spark, monkeypatch):
+    texts = [" ".join(f"w{int(n)}" for n in RNG.zipf(1.3, 200) % 5000) for _ in range(60)]
+    usual = sum(r.score for r in scored(spark, texts[:50], texts[50:])[50:])
+    monkeypatch.setattr(lm, "SETTLED", 0)
+    monkeypatch.setattr(lm, "PASSES", 8)
+    assert usual == pytest.approx(sum(r.score for r in scored(spark, texts[:50], texts[50:])[50:]), rel=5e-4)
