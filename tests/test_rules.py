@@ -246,3 +246,21 @@ def test_bare_numbers_keep_their_text(spark):
     got = {r.seq: r.value for r in messages.decode_observations(log).collect()}
     assert [got[i + 1] for i in range(len(sent))] == [v.strip('"') for v in sent]
     assert len(got) == len(sent)
+
+
+def test_plain_messages_need_no_closer_look(spark):
+    """Messages with the declared fields and types, in any order, skip the general parse;
+    repeated names, wrong types and invalid text do not. The messages are made up."""
+    component = '{"componentType": "T", "value": "a}b\\u00e9"}'
+    plain = ['{"value": "1", "codeComponents": [%s, null], "id": null, "xMin": -0.5}' % component,
+             '{"codeComponents":[{"value":"1","selector":"s","componentType":"T"}],"obsCode":"\\"id\\":"}',
+             ' {"ObsCollection": [{"contextItems": [{"value": "v", "code": "c"}], "id": "a"}]} ']
+    closer = ['{"id": "a", "id": "b"}', '{"id": "a\tb"}', '{"id": "a\\x"}', '{"id": 1}', '{"id": "a"} x', '{"xMin": -0.0}', None,
+              '{"codeComponents": [{"value": "}", "selector": "s", "value": "2"}]}', '{"id": "a",}', '{"meta": "a"}']
+    rows = [(i, None, text) for i, text in enumerate(plain + closer)]
+    log = spark.createDataFrame(rows, "seq long, arrival_ts timestamp, value string")
+    staged = messages._stage_parse(log).orderBy("seq").select("_m_plain", "_m_obs.value", "_m_obs.xMin").collect()
+    assert [r[0] for r in staged] == [True] * len(plain) + [False] * len(closer)
+    assert staged[0][1:] == ("1", -0.5)
+    reasons = {r["seq"] - len(plain): r["reason"] for r in messages.parse_messages(log).collect()}
+    assert [i for i, r in reasons.items() if r == "malformed_json"] == [0, 1, 2, 4, 6, 7, 8]
