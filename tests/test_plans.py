@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from fieldnote.operators import messages
 from fieldnote.plans import pipeline
 from fieldnote.sources import tables
 
@@ -63,3 +64,13 @@ def test_unwanted_readings_are_dropped_before_the_shuffle(spark, sf001):
     text = plan_text(pipeline.process_messages(log, 60, readings=wanted))
     shuffle = text.index("Exchange hashpartitioning(key")
     assert text.index("2025-06-03", shuffle) < text.index("Generate", shuffle)
+
+
+def test_only_possible_collection_messages_are_parsed_for_writes(spark):
+    sent = '{"%s": [{"id": "a", "contextItems": []}]}'
+    rows = [(1, sent % "ObsCollection"), (2, sent % "\\u004fbsCollection"), (3, sent % "obsCollection"), (4, None)]
+    log = spark.createDataFrame(rows, "seq long, value string").withColumn("arrival_ts", F.timestamp_micros(F.lit(0)))
+    writes = messages.explode_collections(log)
+    assert sorted(r.seq for r in writes.collect()) == [1, 2]
+    assert sorted(r.seq for r in messages.decode_collections(log).collect()) == [1, 2]
+    assert "Contains(value" in plan_text(writes)
