@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fieldnote.operators import messages
-from fieldnote.plans import pipeline
+from fieldnote.plans import jobs, pipeline
 from fieldnote.sources import tables
 
 
@@ -74,3 +74,8 @@ def test_only_possible_collection_messages_are_parsed_for_writes(spark):
     assert sorted(r.seq for r in writes.collect()) == [1, 2]
     assert sorted(r.seq for r in messages.decode_collections(log).collect()) == [1, 2]
     assert "Contains(value" in plan_text(writes)
+
+
+def test_peak_live_contexts_parses_the_log_once(spark, sf001):
+    """The report reads its writes several times, and stored ones need no parse."""
+    assert "obs_log.parquet" not in plan_text(jobs.peak_live_contexts(spark, sf001))
