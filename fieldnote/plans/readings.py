@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldnote.functions.components import document_components
+from fieldnote.functions.components import document_components, keyed_components
 from fieldnote.functions.timecols import MICROS, utc_day
 from fieldnote.operators import messages
 from fieldnote.operators.asof import DEFAULT_BUCKET_ROWS
@@ -13,8 +13,8 @@ from fieldnote.plans import pipeline
 from fieldnote.sources.tables import spread
 
 NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-TIME = (r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]+))?"
-        r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?\z")
+TIME = (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
+        r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z")
 
 
 def number(text: Column) -> Column:
@@ -28,16 +28,18 @@ def instant_of(text: Column) -> Column:
 
     Null for days that do not exist, times without seconds, and all other text.
     Fractions are cut to microseconds."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME, i)
-
-    def whole(i: int) -> Column:
-        return F.coalesce(part(i).try_cast("long"), F.lit(0))
-
-    seconds = whole(2) * 3600 + whole(3) * 60 + whole(4)
-    offset = F.when(part(6) == "-", -1).otherwise(1) * (whole(7) * 3600 + whole(8) * 60)
-    fraction = F.rpad(F.substring(part(5), 1, 6), 6, "0").cast("long")
-    days = F.unix_date(part(1).try_cast("date")).cast("long")
+    # The pattern is matched once; in text that has it, all parts have fixed places
+    # but the offset, which is at the end, and the end of the fraction.
+    def whole(start: int) -> Column:
+        return F.substring(text, start, 2).try_cast("long")
+
+    seconds = whole(12) * 3600 + whole(15) * 60 + whole(18)
+    sign = F.substring(text, -6, 1)
+    offset = (F.when(sign == "-", -1).when(sign == "+", 1).otherwise(0)
+              * F.when(sign.isin("+", "-"), whole(-5) * 3600 + whole(-2) * 60).otherwise(0))
+    digits = F.regexp_extract(F.substring(text, 21, 6), "^[0-9]+", 0)
+    fraction = F.when(F.substring(text, 20, 1) == ".", F.rpad(digits, 6, "0").try_cast("long")).otherwise(0)
+    days = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
     return F.when(text.rlike(TIME), F.timestamp_micros((days * 86_400 + seconds - offset) * MICROS + fraction))
 
 
@@ -53,10 +55,11 @@ def publish_readings(log: DataFrame, ttl_seconds: int = 60, bucket_rows: int = D
         "obs.codeComponents", F.when(F.col("live"), F.col("context.items")).alias("contextItems")).alias("r"))
     first = typed.groupBy("r.id", F.when(F.col("r.id").isNull(), F.col("seq")).alias("_alone")).agg(
         F.min("seq").alias("seq"), F.min_by("r", "seq").alias("r"))
-    return first.select(
+    keyed = first.select("seq", "r", keyed_components(F.col("r.codeComponents")).alias("_keyed"))
+    return keyed.select(
         "seq", "r.id", "r.obsCode", "r.parentCollectionRef", "r.assetRef", instant_of(F.col("r.phenTime")).alias("phen_ts"),
         number(F.col("r.value")).alias("reading"), "r.valueUoM",
-        document_components(F.col("r.codeComponents")).alias("components"), "r.contextItems")
+        document_components(keyed=F.col("_keyed")).alias("components"), "r.contextItems")
 
 
 def daily_readings(readings: DataFrame, context_code: str) -> DataFrame:

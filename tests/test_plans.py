@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fieldnote.operators import messages
-from fieldnote.plans import jobs, pipeline
+from fieldnote.plans import jobs, pipeline, readings
 from fieldnote.sources import tables
 
 
@@ -79,3 +79,10 @@ def test_only_possible_collection_messages_are_parsed_for_writes(spark):
 def test_peak_live_contexts_parses_the_log_once(spark, sf001):
     """The report reads its writes several times, and stored ones need no parse."""
     assert "obs_log.parquet" not in plan_text(jobs.peak_live_contexts(spark, sf001))
+
+
+def test_the_time_of_a_reading_is_matched_once(spark):
+    texts = spark.createDataFrame([("2025-06-01T01:02:03.1234567-00:30",), ("2025-02-30T00:00:00Z",)], "t string")
+    typed = texts.select(F.unix_micros(readings.instant_of(F.col("t"))).alias("us"))
+    assert [r.us for r in typed.collect()] == [1748741523123456, None]
+    assert plan_text(typed).count("[0-9]{4}-[0-9]{2}") == 1
