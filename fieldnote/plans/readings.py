@@ -72,9 +72,11 @@ def daily_readings(readings: DataFrame, context_code: str) -> DataFrame:
                                   lambda c: c.isNotNull()))
     items = F.filter("contextItems", lambda i: (i["code"] == context_code) & i["value"].isNotNull())
     values = F.array_distinct(F.transform(items, lambda i: i["value"]))
-    usable = readings.where(F.col("phen_ts").isNotNull() & F.col("reading").isNotNull())
-    spread_out = usable.select(utc_day(F.col("phen_ts")).alias("day"), "obsCode", "valueUoM", codes.alias("qualifiers"),
-                               "reading", F.explode_outer(values).alias("context_value"))
+    # Kept after they are typed: a plain filter would read each time and number twice.
+    typed = readings.select("phen_ts", "obsCode", "valueUoM", codes.alias("qualifiers"), "reading", values.alias("values"))
+    usable = messages.keep_rows(typed, F.col("phen_ts").isNotNull() & F.col("reading").isNotNull())
+    spread_out = usable.select(utc_day(F.col("phen_ts")).alias("day"), "obsCode", "valueUoM", "qualifiers",
+                               "reading", F.explode_outer("values").alias("context_value"))
     return spread_out.groupBy("day", "obsCode", "valueUoM", "qualifiers", "context_value").agg(
         F.count("*").alias("readings"), F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"),
         F.avg("reading").alias("mean_reading"))

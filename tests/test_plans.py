@@ -86,3 +86,9 @@ def test_the_time_of_a_reading_is_matched_once(spark):
     typed = texts.select(F.unix_micros(readings.instant_of(F.col("t"))).alias("us"))
     assert [r.us for r in typed.collect()] == [1748741523123456, None]
     assert plan_text(typed).count("[0-9]{4}-[0-9]{2}") == 1
+
+
+def test_daily_readings_type_each_reading_once(spark, sf001):
+    typed = readings.publish_readings(tables.obs_log(spark, sf001))
+    text = plan_text(readings.daily_readings(typed, "CROP"))
+    assert text.count("[0-9]{4}-[0-9]{2}") == 1
