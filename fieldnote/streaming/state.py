@@ -26,52 +26,58 @@ OUTPUT_SCHEMA = ("seq long, ts_us long, payload string, ctx_seq long, ctx_pos lo
 INPUT_COLUMNS = ["key", "seq", "pos", "ts_us", "is_write", "items", "payload"]
 
 
-def carry_forward(pdf: pd.DataFrame, start):
+def carry_forward(rows, start):
     """For sorted rows, the latest write strictly before each row.
 
+    ``rows`` holds columns by name, as a DataFrame or a dict of arrays.
     ``start`` is the write carried in (a tuple ``seq, pos, ts_us, items``)
     or None. Returns four arrays aligned with the rows, and the last write.
     """
-    w = pdf["is_write"].to_numpy(dtype=bool)
-    idx = np.where(w, np.arange(len(pdf)), -1)
-    last = np.maximum.accumulate(idx) if len(idx) else idx
+    w = np.asarray(rows["is_write"], dtype=bool)
+    last = np.maximum.accumulate(np.where(w, np.arange(len(w)), -1))
     before = np.concatenate([[-1], last[:-1]]) if len(last) else last
+    has = before >= 0
     cols = []
     for i, name in enumerate(["seq", "pos", "ts_us", "items"]):
-        src = pdf[name].to_numpy(dtype=object)
-        vals = np.empty(len(pdf), dtype=object)
-        has = before >= 0
-        vals[has] = src[before[has]]
-        vals[~has] = None if start is None else start[i]
+        vals = np.full(len(w), None if start is None else start[i], dtype=object)
+        vals[has] = np.asarray(rows[name])[before[has]]
         cols.append(vals)
     end = start
     if w.any():
         j = int(last[-1])
-        end = (int(pdf["seq"].iat[j]), int(pdf["pos"].iat[j]), int(pdf["ts_us"].iat[j]),
-               pdf["items"].iat[j])
+        end = (int(rows["seq"][j]), int(rows["pos"][j]), int(rows["ts_us"][j]), rows["items"][j])
     return cols, end
 
 
+def _whole_numbers(values: np.ndarray) -> pd.arrays.IntegerArray:
+    """Whole numbers and None as a nullable column."""
+    missing = np.equal(values, None).astype(bool)
+    return pd.arrays.IntegerArray(np.where(missing, 0, values).astype("int64"), missing)
+
+
 def _step(key, chunks, state):
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.sort_values(["seq", "pos"], kind="mergesort").reset_index(drop=True)
+    # Most ids have few rows in a micro-batch, so what a group costs counts more than
+    # what a row costs: plain arrays are sorted, and one DataFrame is made at the end.
+    parts = [[chunk[name].to_numpy() for name in INPUT_COLUMNS[1:]] for chunk in chunks]
+    columns = [arrays[0] if len(arrays) == 1 else np.concatenate(arrays) for arrays in zip(*parts)]
+    order = np.lexsort((columns[1], columns[0]))
+    rows = {name: column[order] for name, column in zip(INPUT_COLUMNS[1:], columns)}
     start = tuple(state.get) if state.exists else None
-    (c_seq, c_pos, c_ts, c_items), end = carry_forward(pdf, start)
+    (c_seq, c_pos, c_ts, c_items), end = carry_forward(rows, start)
     if end is not None and end != start:
         state.update(end)
-    obs = ~pdf["is_write"].to_numpy(dtype=bool)
-    now = state.getCurrentProcessingTimeMs()
-    out = pd.DataFrame({
-        "seq": pdf["seq"][obs].astype("int64"),
-        "ts_us": pdf["ts_us"][obs].astype("int64"),
-        "payload": pdf["payload"][obs],
-        "ctx_seq": pd.array(c_seq[obs], dtype="Int64"),
-        "ctx_pos": pd.array(c_pos[obs], dtype="Int64"),
-        "ctx_ts_us": pd.array(c_ts[obs], dtype="Int64"),
-        "ctx_items": c_items[obs],
-        "now_ms": np.full(int(obs.sum()), now, dtype="int64"),
-    })
-    yield out
+    obs = ~rows["is_write"].astype(bool)
+    if obs.any():
+        yield pd.DataFrame({
+            "seq": rows["seq"][obs].astype("int64"),
+            "ts_us": rows["ts_us"][obs].astype("int64"),
+            "payload": rows["payload"][obs],
+            "ctx_seq": _whole_numbers(c_seq[obs]),
+            "ctx_pos": _whole_numbers(c_pos[obs]),
+            "ctx_ts_us": _whole_numbers(c_ts[obs]),
+            "ctx_items": c_items[obs],
+            "now_ms": np.full(int(obs.sum()), state.getCurrentProcessingTimeMs(), dtype="int64"),
+        }, copy=False)
 
 
 def _step_processing_time(key, chunks, state):

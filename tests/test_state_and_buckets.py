@@ -4,6 +4,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from fieldnote.operators.asof import Buckets, plan_buckets
+from fieldnote.streaming import state
 from fieldnote.streaming.state import carry_forward
 
 
@@ -29,6 +30,33 @@ def test_carry_forward_from_state():
     assert end == start
 
 
+class Held:
+    """The state of one id."""
+
+    def __init__(self):
+        self.get, self.exists = None, False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def getCurrentProcessingTimeMs(self):
+        return 1
+
+
+def test_an_id_with_writes_only_makes_no_output():
+    """Every DataFrame that the function returns costs time, an empty one too."""
+    def rows(*values):
+        return pd.DataFrame([("a", *v) for v in values], columns=state.INPUT_COLUMNS)
+
+    held, big = Held(), 2 ** 60 + 1
+    assert list(state._step("a", iter([rows((big, 1, 20, True, "[b]", None), (big, 0, 20, True, "[a]", None))]), held)) == []
+    assert held.get == (big, 1, 20, "[b]")
+    chunks = [rows((big + 3, 0, 50, False, None, "y")), rows((big + 2, 0, 40, True, "[c]", None), (big + 1, 0, 30, False, None, "x"))]
+    out, = state._step("a", iter(chunks), held)
+    assert list(out["payload"]) == ["x", "y"] and list(out["ctx_seq"]) == [big, big + 2]
+    assert list(out["ctx_items"]) == ["[b]", "[c]"] and held.get == (big + 2, 0, 40, "[c]")
+
+
 def test_buckets_are_monotone(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 + 100).alias("seq"))
     b = plan_buckets(df, bucket_rows=100)
