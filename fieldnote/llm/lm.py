@@ -11,8 +11,9 @@ blocks, sent as packed arrays by range of hash: a frequent pair is one entry
 per block, and no task holds the vocabulary. Customers are seated at tables by
 Gibbs sampling. Given the totals of the restaurants, each pair is seated by
 itself, with random numbers drawn from its hash, so that all blocks agree; the
-totals are summed again after each pass, until they settle. Probabilities are
-averaged over samples.
+totals are summed again after each pass, until they settle. A pair that was seen
+once has one table whatever the totals are, so the passes seat only the others,
+each in one block. Probabilities are averaged over samples.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
         ids, flags, texts, size = [], [], [], 0
 
         def block() -> pd.DataFrame:
-            hashes, lengths = _hash_tokens(texts)
+            pieces = [_hash_tokens(texts[i:i + 256]) for i in range(0, len(texts), 256)]
+            hashes, lengths = (np.concatenate(piece) for piece in zip(*pieces))
             words, tokens = np.unique(hashes, return_inverse=True)
             return pd.DataFrame({"docs": [ids], "learn": [flags], "lengths": [lengths], "words": [_pack_sorted(words)],
                                  "tokens": [_pack(tokens.astype(np.uint32))]})
@@ -115,6 +117,11 @@ def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
     return rows.mapInPandas(fold, _BLOCK_COLUMNS).withColumn("block", F.monotonically_increasing_id())
 
 
+def _pair_keys(words: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of pairs of words, given by their places in ``words``."""
+    return _mix(words)[context] ^ words[word]
+
+
 class Block:
     """The tokens of some documents, as numbers of distinct words and pairs."""
 
@@ -122,12 +129,13 @@ class Block:
         self.docs, self.lengths = row["docs"], np.asarray(row["lengths"])
         self.learned = np.repeat(np.asarray(row["learn"], bool), self.lengths)
         self.words = _unpack_sorted(row["words"])
-        self.tokens = _unpack(row["tokens"], np.uint32).astype(np.int64)
+        self.tokens = _unpack(row["tokens"], np.uint32).view(np.int32)
         # Every text ends with the end token, so that is the context of the next one's first word.
         before = np.concatenate([self.tokens[-1:], self.tokens[:-1]])
-        pairs, self.pair_of_token = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        self.context, self.word = np.divmod(pairs, len(self.words))
-        keys = _mix(self.words[self.context]) ^ self.words[self.word]
+        pairs, place = np.unique(before.astype(np.int64) * len(self.words) + self.tokens, return_inverse=True)
+        self.pair_of_token = place.astype(np.int32)
+        self.context, self.word = (side.astype(np.int32) for side in np.divmod(pairs, len(self.words)))
+        keys = _pair_keys(self.words, self.context, self.word)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
@@ -153,34 +161,61 @@ def _requests(block: int, kind: str, keys: np.ndarray, values: list[np.ndarray],
 _REQUEST = "block long, kind string, shard long, keys binary, sums array<binary>"
 
 
-def _sum_up(requests: DataFrame, measure: Callable[[list[np.ndarray]], list[float]]) -> DataFrame:
+#: Taken from the number of a block, so that its requests add to the sums without an answer.
+UNANSWERED = 1 << 62
+
+
+def _sum_up(requests: DataFrame, measure: Callable[[list[np.ndarray], np.ndarray], list[float]] | None = None,
+            derive: Callable[[np.ndarray, list[np.ndarray]], np.ndarray] | None = None) -> DataFrame:
     """Answer every request with the sums over all blocks, in its own order.
     ``first`` marks the keys for which a request is the first to ask;
-    ``measures`` are taken of these, so that each key counts once."""
+    ``measures`` are taken of these and their numbers in the request, so that
+    each key counts once; those of a range are in its first row. ``derive`` gives
+    one more number for each key, from the distinct keys and their sums."""
     def add(asked: pd.DataFrame) -> pd.DataFrame:
         asked = asked.sort_values("block")
-        keys = [_unpack_sorted(k) for k in asked["keys"]]
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        sums = []
-        for i in range(len(asked["sums"].iloc[0])):
-            values = np.concatenate([_unpack(s[i], np.int64) for s in asked["sums"]])
-            total = np.zeros(len(first), np.int64)
-            np.add.at(total, place, values)
-            sums.append(total[place])
-        is_first = np.zeros(len(place), bool)
-        is_first[first] = True
-        answers = [np.split(s, cuts) for s in sums]
-        marks = np.split(is_first, cuts)
+        _, sums, place, marks, cuts = _added(asked, derive)
+        answers = [np.split(s[place], cuts) for s in sums]
+        number = np.concatenate([np.arange(m.sum()) for m in marks])
+        found = measure([s[place[np.concatenate(marks)]] for s in sums], number) if measure else []
         return asked[["block", "kind", "shard"]].assign(
-            sums=[[_pack(a[i]) for a in answers] for i in range(len(asked))],
+            sums=[[_pack(a[i]) for a in answers] if block >= 0 else [] for i, block in enumerate(asked["block"])],
             first=[np.packbits(m).tobytes() for m in marks],
-            measures=[measure([a[i][m] for a in answers]) for i, m in enumerate(marks)])
+            measures=[found] + [[0.0] * len(found)] * (len(asked) - 1))
 
     return requests.groupBy("kind", "shard").applyInPandas(
         add, "block long, kind string, shard long, sums array<binary>, first binary, measures array<double>")
 
 
+def _added(asked: pd.DataFrame, derive: Callable[[np.ndarray, list[np.ndarray]], np.ndarray] | None = None) -> tuple:
+    """The distinct keys of some requests, their sums, the place of every key asked for,
+    and for each request the keys that none before it asks for; then where requests end."""
+    keys = [_unpack_sorted(k) for k in asked["keys"]]
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = []
+    for i in range(len(asked["sums"].iloc[0])):
+        total = np.zeros(len(first), np.int64)
+        np.add.at(total, place, np.concatenate([_unpack(s[i], np.int64) for s in asked["sums"]]))
+        sums.append(total)
+    if derive:
+        sums.append(derive(distinct, sums))
+    is_first = np.zeros(len(place), bool)
+    is_first[first] = True
+    return distinct, sums, place, np.split(is_first, cuts), cuts
+
+
+def _merged(asked: pd.DataFrame) -> pd.DataFrame:
+    """Requests that hold each key once, with its sums, where it was asked for first."""
+    asked = asked.sort_values("block")
+    distinct, sums, place, marks, cuts = _added(asked)
+    places = [p[m] for p, m in zip(np.split(place, cuts), marks)]
+    merged = asked[["block", "kind", "shard"]].assign(
+        block=asked["block"] - UNANSWERED, kind="total", keys=[_pack_sorted(distinct[p]) for p in places],
+        sums=[[_pack(s[p]) for s in sums] for p in places])
+    return merged[[len(p) > 0 for p in places]]
+
+
 def _totals(answers: DataFrame, kind: str, size: int) -> list[float]:
     found = answers.where(F.col("kind") == kind).agg(*[F.sum(F.col("measures")[i]) for i in range(size)]).first()
     return [float(v or 0) for v in found]
@@ -240,7 +275,7 @@ def _root_tables(guests: np.ndarray, parent: Parent, keys: np.ndarray) -> np.nda
     return sum(_seat(guests, weight, parent.discount, keys, i) for i in range(SAMPLES)) / SAMPLES
 
 
-def _count_kinds(sums: list[np.ndarray]) -> list[float]:
+def _count_kinds(sums: list[np.ndarray], number: np.ndarray) -> list[float]:
     """Training tokens, and how many kinds occur at all, once and twice."""
     n = sums[0]
     return [float(n.sum()), float((n > 0).sum()), float((n == 1).sum()), float((n == 2).sum())]
@@ -276,49 +311,81 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     # Before the first pass, each context has its share of all pairs as tables, and all tokens eat at the parent.
     spread = kinds / max(tokens, 1)
 
-    def weights(known: np.ndarray, totals: pd.DataFrame | None, b: Block, now: Parent) -> tuple[np.ndarray, np.ndarray]:
-        """What each context leaves to its parent, and the words' chances there."""
-        guests, tables = (known, known * spread) if totals is None else _collected(totals, "total")[0]
-        return (STRENGTH + now.context_discount * tables), now.chance(guests, _root_tables(guests, now, b.words))
+    def open_tables(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        """A pair seen once always has one table: these are counted here, for good. The
+        others go to the first block that holds them, as the parties to be seated."""
+        b, number = Block(block.iloc[0]), int(block["block"].iloc[0])
+        (known,), _ = _collected(answers, "word")
+        (pairs,), first = _collected(answers, "pair")
+        pairs = b.own_pairs(pairs * first)
+        once, several = pairs == 1, np.flatnonzero(pairs > 1)
+        guests, opened = (np.bincount(side[once], minlength=len(b.words)) for side in (b.word, b.context))
+        rows = list(_requests(number, "single", b.words, [guests, opened], shards))
+        if len(several):
+            words, place = np.unique(np.concatenate([b.context[several], b.word[several]]), return_inverse=True)
+            party = [known[words], *np.split(place, 2), pairs[several]]
+            rows.append((number, "party", 0, _pack_sorted(b.words[words]), [_pack(v.astype(np.int64)) for v in party]))
+        return pd.DataFrame(rows, columns=columns)
 
     def settle(now: Parent, earlier: bool) -> Callable[..., pd.DataFrame]:
-        def seat(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-            b = Block(block.iloc[0])
-            (known,), _ = _collected(answers, "word")
-            (pairs,), first = _collected(answers, "pair")
-            pairs, first = b.own_pairs(pairs), b.own_pairs(first)
-            left, chance = weights(known, answers if earlier else None, b, now)
-            tables = _seat(pairs, left[b.context] * chance[b.word], now.context_discount,
-                           b.own_pairs(b.keys), SAMPLES) * first
-            guests, opened = (np.bincount(side, tables, len(b.words)) for side in (b.word, b.context))
-            return pd.DataFrame(_requests(block["block"].iloc[0], "total", b.words, [guests, opened], shards), columns=columns)
+        def seat(party: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            words = _unpack_sorted(party["keys"].iloc[0])
+            known, context, word, pairs = (_unpack(v, np.int64) for v in party["sums"].iloc[0])
+            guests, tables = _collected(answers, "total")[0] if earlier else (known, known * spread)
+            left, served = STRENGTH + now.context_discount * tables, np.unique(word)
+            chance = np.zeros(len(words))
+            chance[served] = now.chance(guests[served], _root_tables(guests[served], now, words[served]))
+            tables = _seat(pairs, left[context] * chance[word], now.context_discount,
+                           _pair_keys(words, context, word), SAMPLES)
+            sums = [np.bincount(side, tables, len(words)) for side in (word, context)]
+            return pd.DataFrame(_requests(party["block"].iloc[0], "total", words, sums, shards), columns=columns)
         return seat
 
-    def with_answers(answers: DataFrame, run: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(run, schema)
+    def with_answers(asking: DataFrame, answers: DataFrame, run: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+        return asking.groupBy("block").cogroup(answers.where("block >= 0").groupBy("block")).applyInPandas(run, schema)
 
-    answers = counts
+    passes = Scratch(docs.sparkSession, "lm_passes")
+    opened = passes.save(with_answers(blocks, counts, open_tables, _REQUEST))
+    parties = passes.save(opened.where("kind = 'party'"))
+    singles = passes.save(opened.where("kind = 'single'").groupBy("shard").applyInPandas(_merged, _REQUEST))
+    totals = counts.where("false")
     for done in range(PASSES):
         now = parent
 
-        def measure(sums: list[np.ndarray], now: Parent = now) -> list[float]:
-            keys = _mix(np.arange(len(sums[0]), dtype=np.uint64))
-            return [float(sums[0].sum()), float(_root_tables(sums[0], now, keys).sum())]
+        def measure(sums: list[np.ndarray], number: np.ndarray, now: Parent = now) -> list[float]:
+            return [float(sums[0].sum()), float(_root_tables(sums[0], now, _mix(number.astype(np.uint64))).sum())]
 
-        totals = scratch.save(_sum_up(with_answers(answers, settle(now, done > 0), _REQUEST), measure))
+        seated = with_answers(parties, totals, settle(now, done > 0), _REQUEST)
+        totals = passes.save(_sum_up(singles.union(seated), measure))
         customers, tables = _totals(totals, "total", 2)
         settled = abs(customers - now.customers) <= SETTLED * customers and abs(tables - now.tables) <= SETTLED * tables
         parent = Parent(types, customers, tables, now.discount, now.context_discount)
-        answers = counts.union(totals)
         if settled:
             break
+
+    def ask_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, packed in zip(batch["block"], batch["words"]):
+                words = _unpack_sorted(packed)
+                nothing = np.zeros(len(words), np.int64)
+                yield pd.DataFrame(_requests(number, "total", words, [nothing, nothing], shards), columns=columns)
+
+    def root_tables(words: np.ndarray, sums: list[np.ndarray]) -> np.ndarray:
+        return (_root_tables(sums[0], parent, words) * SAMPLES).astype(np.int64)
+
+    # All blocks get the last pass's totals of all their words.
+    last = seated.withColumn("block", F.col("block") - UNANSWERED)
+    asked = blocks.select("block", "words").mapInPandas(ask_totals, _REQUEST)
+    answers = counts.union(passes.save(_sum_up(singles.union(last).union(asked), derive=root_tables)))
+    passes.discard_earlier()
     smooth = tokens + 0.5 * (types + 1)
 
     def rate(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         b = Block(block.iloc[0])
         (known,), _ = _collected(answers, "word")
         pairs = b.own_pairs(_collected(answers, "pair")[0][0])
-        left, chance = weights(known, answers, b, parent)
+        guests, opened, tables = _collected(answers, "total")[0]
+        left, chance = STRENGTH + parent.context_discount * opened, parent.chance(guests, tables / SAMPLES)
         fallback, keys = left[b.context] * chance[b.word], b.own_pairs(b.keys)
         tables = sum(_seat(pairs, fallback, parent.context_discount, keys, i) for i in range(SAMPLES)) / SAMPLES
         full = np.log10((pairs - parent.context_discount * tables + fallback) / (STRENGTH + known[b.context]))
@@ -329,5 +396,5 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
             "base_score": np.add.reduceat(np.log10((known + 0.5) / smooth)[b.tokens], starts),
             "score": np.add.reduceat(full[b.pair_of_token], starts)})
 
-    return with_answers(answers, rate, "doc_id long, n_tokens long, n_known long, train_tokens long, "
+    return with_answers(blocks, answers, rate, "doc_id long, n_tokens long, n_known long, train_tokens long, "
                                        "base_score double, score double")

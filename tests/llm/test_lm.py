@@ -71,3 +71,19 @@ def test_totals_settle_before_texts_are_scored(spark, monkeypatch):
     monkeypatch.setattr(lm, "SETTLED", 0)
     monkeypatch.setattr(lm, "PASSES", 8)
     assert usual == pytest.approx(sum(r.score for r in scored(spark, texts[:50], texts[50:])[50:]), rel=5e-4)
+
+
+def test_passes_take_up_repeated_pairs_once_not_in_every_block(spark, monkeypatch):
+    asked, sum_up = [], lm._sum_up
+
+    def spy(requests, *args, **kwargs):
+        asked.append(requests.groupBy("kind").agg(F.count_distinct("block")).collect())
+        return sum_up(requests, *args, **kwargs)
+
+    monkeypatch.setattr(lm, "_sum_up", spy)
+    monkeypatch.setattr(lm, "BLOCK", 1)
+    text = " ".join(f"word{i}" for i in range(50))
+    scored(spark, [text] * 12, [])
+    counts, *passes, final = [dict(map(tuple, rows)) for rows in asked]
+    assert counts == {"word": 12, "pair": 12} and final["total"] >= 12
+    assert passes and all(kinds["total"] <= 2 for kinds in passes)
